@@ -10,6 +10,9 @@ the edges only decide how the work is split.
 
 from __future__ import annotations
 
+import datetime as dt
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +34,8 @@ def range_index(value: Column, edges: list) -> Column:
 
 
 def range_edges(df: DataFrame, value: str, n_ranges: int) -> list:
-    """Inner edges splitting ``value`` into about ``n_ranges`` equal ranges."""
+    """Inner edges splitting ``value`` into about ``n_ranges`` equal ranges,
+    from a bounded sketch (one small row reaches the driver)."""
     if n_ranges <= 1:
         return []
     fractions = [i / n_ranges for i in range(1, n_ranges)]
@@ -39,25 +43,24 @@ def range_edges(df: DataFrame, value: str, n_ranges: int) -> list:
     return sorted(set(e for e in (row["e"] or []) if e is not None))
 
 
-def running_totals(df: DataFrame, value: str, weights, n_ranges: int | None = None) -> DataFrame:
-    """Add, for each row, running sums of the weight columns in ``value`` order.
+def running_totals(df: DataFrame, value: str, weights, by=(), n_ranges: int | None = None) -> DataFrame:
+    """Add running sums of the weight columns in ``value`` order within ``by``.
 
-    ``df`` holds one row per distinct ``value`` (nulls excluded by the caller).
-    Output columns ``cum_<w>`` include the row itself; ``value`` ties do not
-    occur because values are distinct.
+    ``df`` holds one row per distinct ``(by, value)``, nulls excluded by the
+    caller. Output columns ``cum_<w>`` include the row itself.
     """
-    weights = list(weights)
+    weights, by = list(weights), list(by)
     if n_ranges is None:
         n_ranges = range_count(df.count())
     edges = range_edges(df, value, n_ranges)
     ranged = df.withColumn("_range", range_index(F.col(value), edges))
-    totals = ranged.groupBy("_range").agg(*[F.sum(w).alias(f"_tot_{w}") for w in weights])
-    # The totals table has one row per range, so this window is small.
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_range", *[F.coalesce(F.sum(f"_tot_{w}").over(before), F.lit(0))
-                                        .alias(f"_off_{w}") for w in weights])
-    inside = Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    out = ranged.join(F.broadcast(offsets), "_range")
+    totals = ranged.groupBy(*by, "_range").agg(*[F.sum(w).alias(f"_tot_{w}") for w in weights])
+    # One row per (group, range): this window runs over a small table.
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_range", *[F.coalesce(F.sum(f"_tot_{w}").over(before), F.lit(0))
+                                             .alias(f"_off_{w}") for w in weights])
+    inside = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    out = ranged.join(F.broadcast(offsets), [*by, "_range"])
     return out.select(*df.columns, *[(F.col(f"_off_{w}") + F.sum(w).over(inside)).alias(f"cum_{w}")
                                      for w in weights])
 
@@ -73,16 +76,51 @@ def mid_ranks(df: DataFrame, value: str, out: str) -> DataFrame:
     return ranked.select(value, (F.col("cum__n") - F.col("_n") + (F.col("_n") + 1) / 2.0).alias(out))
 
 
-def kth_key(df: DataFrame, value: str, k: int) -> tuple:
-    """The ``value`` of the row with 0-based position ``k`` in ``value`` order,
-    and the number of rows strictly before that value.
+def split_position(n: int, test_share: float) -> int:
+    """Rows before the cut: ``floor(n * (1 - test_share))`` in exact arithmetic."""
+    return int((Fraction(n) * (1 - Fraction(str(test_share)))) // 1)
 
-    Only one row per distinct value reaches the window, split into ranges.
-    """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = running_totals(counts, value, ["_n"])
+
+def kth_key(counts: DataFrame, value: str, k: int, n_distinct: int):
+    """The ``value`` at 0-based row position ``k`` and the number of rows with
+    a smaller value, from ``counts`` of rows per distinct value (``_n``)."""
+    ranked = running_totals(counts, value, ["_n"], n_ranges=range_count(n_distinct))
     row = (ranked.filter((F.col("cum__n") - F.col("_n") <= k) & (F.col("cum__n") > k))
            .select(value, (F.col("cum__n") - F.col("_n")).alias("_before")).first())
-    if row is None:
-        return None, None
-    return row[value], row["_before"]
+    return (row[value], row["_before"]) if row else (None, None)
+
+
+def literal(value) -> Column:
+    """A literal that keeps zone-less timestamps zone-less."""
+    if isinstance(value, dt.datetime):
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value)
+
+
+def temporal_split(df: DataFrame, test_share: float = 0.2,
+                   order=("started_at", "ride_id", "ended_at", "source_file")) -> DataFrame:
+    """Label the first ``floor(n * (1 - test_share))`` rows in ``order`` as
+    ``train`` and the rest ``test``; ``cut_time`` is the earliest test start.
+
+    Only the cut needs global order: rows per distinct start time are counted
+    and the start time holding the cut position is found by running totals
+    over ranges. Rows before or after it are labelled by a filter; only the
+    rows sharing that start time are ordered by the remaining keys.
+    """
+    first, rest = order[0], list(order[1:])
+    counts = df.groupBy(first).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = counts.agg(F.sum("_n").alias("n"), F.count(F.lit(1)).alias("d")).first()
+    n = int(sizes["n"] or 0)
+    if n == 0:
+        return df.withColumn("side", F.lit(None).cast("string")).withColumn("cut_time", F.col(first))
+    k = split_position(n, test_share)
+    cut, before = kth_key(counts, first, k, int(sizes["d"]))
+    take = k - before
+    key, cut = F.col(first), literal(cut)
+    tie_order = Window.partitionBy(first).orderBy(*[F.col(c).asc_nulls_first() for c in rest])
+    ties = (df.filter(key == cut)
+            .withColumn("side", F.when(F.row_number().over(tie_order) <= take, "train").otherwise("test")))
+    labelled = (df.filter(key < cut).withColumn("side", F.lit("train"))
+                .unionByName(df.filter(key > cut).withColumn("side", F.lit("test")))
+                .unionByName(ties))
+    return labelled.withColumn("cut_time", cut)
