@@ -146,3 +146,5 @@ SELECT count(*)::BIGINT AS rows_in,
        quantile_cont(duration_min, 0.95) FILTER (WHERE reason IS NULL) AS p95_after,
        max(duration_min) FILTER (WHERE reason IS NULL) AS max_after
 FROM rides_r"""
+
+CLEAN_AND_PUBLISH_SQL = "WITH " + CLEAN_RIDES_SQL + "\nSELECT * FROM clean"
