@@ -148,3 +148,6 @@ SELECT count(*)::BIGINT AS rows_in,
 FROM rides_r"""
 
 CLEAN_AND_PUBLISH_SQL = "WITH " + CLEAN_RIDES_SQL + "\nSELECT * FROM clean"
+
+STREAM_CLEAN_RIDES_SQL = ("WITH " + CLEAN_RIDES_SQL
+                          + "\nSELECT ride_id, started_at, ended_at, source_file, duration_min FROM clean")
