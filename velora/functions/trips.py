@@ -15,13 +15,24 @@ EARTH_RADIUS_KM = 6371.0
 MICROS_PER_MINUTE = 60_000_000.0
 
 
-def duration_minutes(start="started_at", end="ended_at") -> Column:
-    """End minus start in fractional minutes, exact to the microsecond.
+def duration_micros(start="started_at", end="ended_at") -> Column:
+    """End minus start in whole microseconds, independent of the session time zone.
 
-    The ``MINUTE`` unit of ``timestamp_diff`` truncates, so the difference is
-    taken in microseconds. Zone-less timestamps keep daylight saving out.
+    Subtracting two zone-less timestamps gives a day-to-second interval with
+    no time-zone conversion; its fields are summed back into microseconds.
+    (``timestamp_diff`` would cast both ends through the session time zone
+    and gain or lose an hour across a daylight-saving change.)
     """
-    return F.timestamp_diff("MICROSECOND", as_col(start), as_col(end)) / F.lit(MICROS_PER_MINUTE)
+    iv = as_col(end) - as_col(start)
+    return (F.extract(F.lit("DAY"), iv).cast("long") * 86_400_000_000
+            + F.extract(F.lit("HOUR"), iv).cast("long") * 3_600_000_000
+            + F.extract(F.lit("MINUTE"), iv).cast("long") * 60_000_000
+            + (F.extract(F.lit("SECOND"), iv) * 1_000_000).cast("long"))
+
+
+def duration_minutes(start="started_at", end="ended_at") -> Column:
+    """End minus start in fractional minutes, exact to the microsecond."""
+    return duration_micros(start, end) / F.lit(MICROS_PER_MINUTE)
 
 
 def start_hour(ts="started_at") -> Column:

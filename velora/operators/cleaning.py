@@ -58,10 +58,14 @@ def clean_trips(raw: DataFrame) -> DataFrame:
     """Raw trips in, kept trips out with ``duration_min`` appended.
 
     A single filter: Catalyst fuses the three rules and pushes the null checks
-    on the destination columns into the Parquet scan.
+    on the destination columns into the Parquet scan. A row is kept exactly
+    when ``drop_reason()`` is NULL.
     """
     df = with_duration(nan_as_null(raw))
-    return df.filter(drop_reason().isNull())
+    # Plain conjunctions rather than the CASE chain of drop_reason(), so the
+    # null checks on the text destination columns reach the Parquet scan.
+    kept = ~missing_destination() & ~overlong() & ~false_trip()
+    return df.filter(kept)
 
 
 def clean_funnel(raw: DataFrame) -> DataFrame:
