@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velora.functions.columns import as_col
+from velora.functions.columns import as_col, count_edges_below
 from velora.functions.trips import speed_kmh
 from velora.operators.ordered import mid_ranks
 from velora.operators.profiling import by_dimensions
@@ -245,10 +245,10 @@ def log_distance_bins(features: DataFrame, n_bins: int = 24, start_km: float = 0
     def edge(i):
         return F.when(i >= n_bins, top).otherwise(F.lit(start_km) * F.pow(top / F.lit(start_km), i / F.lit(n_bins)))
 
-    # The edges become a column first: a subquery may not sit inside a lambda.
+    # The edges become a column first: a subquery may not sit in a per-row expression twice over.
     lower = df.withColumn("_edges", F.array(*[edge(F.lit(i)) for i in range(n_bins)]))
     # bin = (number of edges strictly below the distance) - 1
-    b = F.size(F.filter(F.col("_edges"), lambda e: e < F.col("distance_km"))) - 1
+    b = count_edges_below(F.col("distance_km"), F.col("_edges"), n_bins, strict=True) - 1
     binned = lower.select(b.alias("bin"), "duration_min").filter(F.col("bin") >= 0)
     out = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"), median("duration_min").alias("median"))
     i = F.col("bin")

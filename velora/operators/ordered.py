@@ -16,6 +16,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velora.functions.columns import bucket_of
+
 # Target number of distinct values per range; a range is sorted by one task.
 VALUES_PER_RANGE = 2_000_000
 MAX_RANGES = 1024
@@ -29,8 +31,7 @@ def range_index(value: Column, edges: list) -> Column:
     """Index of the range holding ``value``: the number of edges ``<= value``."""
     if not edges:
         return F.lit(0)
-    arr = F.array(*[F.lit(e) for e in edges])
-    return F.size(F.filter(arr, lambda e: e <= value))
+    return bucket_of(value, edges)
 
 
 def range_edges(df: DataFrame, value: str, n_ranges: int) -> list:
