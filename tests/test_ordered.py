@@ -45,3 +45,20 @@ def test_temporal_split_matches_a_full_sort_with_ties(spark):
     assert sorted((r.ride_id, r.started_at, r.ended_at, r.source_file) for r in out if r.side == "train") == train
     assert {r.cut_time for r in out} == {ordered[k][1]}
     assert max(r.started_at for r in out if r.side == "train") <= min(r.started_at for r in out if r.side == "test")
+
+
+def test_exact_quantiles_match_numpy_with_ties_groups_and_nulls(spark):
+    import numpy as np
+    from velora.operators.ordered import exact_quantiles
+    rnd = random.Random(9)
+    rows = [(g, float(rnd.randint(0, 40))) for g in ("a", "b") for _ in range(301 if g == "a" else 50)]
+    rows += [("a", None), ("b", float("nan")), ("c", 7.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    qs = (0.0, 0.05, 0.5, 0.95, 0.999, 1.0)
+    got = {r.g: [r[f"q{i}"] for i in range(len(qs))] for r in exact_quantiles(df, "x", qs, by=["g"]).collect()}
+    for g in ("a", "b", "c"):
+        xs = [x for k, x in rows if k == g and x is not None and x == x]
+        assert np.allclose(got[g], np.quantile(xs, qs))
+    whole = exact_quantiles(df, "x", qs).first()
+    xs = [x for _, x in rows if x is not None and x == x]
+    assert np.allclose([whole[f"q{i}"] for i in range(len(qs))], np.quantile(xs, qs))

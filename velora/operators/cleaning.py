@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velora.functions.trips import duration_minutes
-from velora.operators.quantiles import percentile
+from velora.operators.ordered import exact_quantiles
 from velora.sources.tables import nan_as_null
 from velora.preset import DESTINATION_COLUMNS, FALSE_TRIP_MINUTES, MAX_TRIP_MINUTES
 
@@ -71,8 +71,9 @@ def clean_trips(raw: DataFrame) -> DataFrame:
 def clean_funnel(raw: DataFrame) -> DataFrame:
     """One row accounting for every removed row, with duration summaries.
 
-    All counts, maxima and percentiles come from one aggregation over the
-    raw rows; percentiles of the kept rows use a conditional input.
+    Counts and maxima come from one aggregation over the raw rows; the exact
+    medians and p95 come from range-split running totals (no task holds every
+    duration), attached as scalar subqueries.
     """
     df = with_duration(nan_as_null(raw)).withColumn("_reason", drop_reason())
     kept = F.col("_reason").isNull()
@@ -80,6 +81,9 @@ def clean_funnel(raw: DataFrame) -> DataFrame:
     null_cells = reduce(lambda a, b: a + b,
                         [F.when(kept & F.col(c).isNull(), 1).otherwise(0) for c in out_cols])
     after = F.when(kept, F.col("duration_min"))
+    before = exact_quantiles(df, "duration_min", [0.5]).select(F.struct("q0").alias("s")).scalar()
+    after_q = exact_quantiles(df.filter(kept), "duration_min", [0.5, 0.95]) \
+        .select(F.struct("q0", "q1").alias("s")).scalar()
     row = df.agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(F.col("_reason") == NO_DESTINATION).alias("removed_no_destination"),
@@ -87,12 +91,10 @@ def clean_funnel(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("_reason") == FALSE_TRIP).alias("removed_false_trip"),
         F.count_if(kept).alias("rows_out"),
         F.sum(null_cells).cast("bigint").alias("nulls_left"),
-        percentile("duration_min", 0.5).alias("median_before"),
         F.max("duration_min").alias("max_before"),
-        percentile(after, 0.5).alias("median_after"),
-        percentile(after, 0.95).alias("p95_after"),
         F.max(after).alias("max_after"),
-    )
+    ).select("*", before.getField("q0").alias("median_before"), after_q.getField("q0").alias("median_after"),
+             after_q.getField("q1").alias("p95_after"))
     return row.select(
         "rows_in", "removed_no_destination", "removed_overlong", "removed_false_trip", "rows_out",
         F.try_divide(F.col("rows_out").cast("double"), F.col("rows_in")).alias("share_kept"),

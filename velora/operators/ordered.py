@@ -125,3 +125,52 @@ def temporal_split(df: DataFrame, test_share: float = 0.2,
                 .unionByName(df.filter(key > cut).withColumn("side", F.lit("test")))
                 .unionByName(ties))
     return labelled.withColumn("cut_time", cut)
+
+
+def exact_quantiles(df: DataFrame, value: str, qs, by=()) -> DataFrame:
+    """Exact quantiles with linear interpolation between order statistics,
+    one row per group of ``by`` with columns ``q0, q1, ...`` for ``qs``.
+
+    Rows are counted per distinct value, running totals of those counts are
+    taken over value ranges (no task holds a whole group), and only the few
+    distinct values whose rank range holds a target rank are kept and
+    combined in one aggregation per group. NULL and NaN values are ignored;
+    an empty group gives NULLs.
+    """
+    keys = list(by)
+    v = F.col(value).cast("double")
+    vals = df.select(*keys, v.alias("_v")) if keys else df.select(F.lit(0).alias("_g"), v.alias("_v"))
+    by = keys or ["_g"]
+    vals = vals.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    cum = running_totals(counts, "_v", ["_n"], by=by)
+    sizes = counts.groupBy(*by).agg(F.sum("_n").alias("_total"))
+    cum = cum.join(sizes, by)
+    size = F.col("_total")
+    lo_rank, hi_rank, frac, holds_lo, holds_hi = [], [], [], [], []
+    first = F.col("cum__n") - F.col("_n")
+    for q in qs:
+        pos = (size - 1).cast("double") * float(q)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        lo_rank.append(lo)
+        hi_rank.append(hi)
+        frac.append(pos - lo)
+        holds_lo.append((first <= lo) & (lo < F.col("cum__n")))
+        holds_hi.append((first <= hi) & (hi < F.col("cum__n")))
+    # The target values are picked inside the aggregation (no filter), which
+    # keeps the conditions out of Catalyst's constraint inference.
+    flagged = cum.select(*by, "_v", *[c.alias(f"_l{i}") for i, c in enumerate(holds_lo)],
+                         *[c.alias(f"_h{i}") for i, c in enumerate(holds_hi)],
+                         *[c.alias(f"_f{i}") for i, c in enumerate(frac)])
+    picked = flagged.groupBy(*by).agg(
+        *[F.max(F.when(F.col(f"_l{i}"), F.col("_v"))).alias(f"_lo{i}") for i in range(len(qs))],
+        *[F.max(F.when(F.col(f"_h{i}"), F.col("_v"))).alias(f"_hi{i}") for i in range(len(qs))],
+        *[F.max(f"_f{i}").alias(f"_fr{i}") for i in range(len(qs))])
+    out = picked.select(*keys, *[(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_fr{i}"))
+                                 .alias(f"q{i}") for i in range(len(qs))])
+    if keys:
+        return out
+    # one row even for an empty input
+    return out.unionByName(df.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(f"q{i}")
+                                                            for i in range(len(qs))])) \
+        .agg(*[F.max(f"q{i}").alias(f"q{i}") for i in range(len(qs))])
