@@ -237,19 +237,29 @@ def log_distance_bins(features: DataFrame, n_bins: int = 24, start_km: float = 0
     largest distance; bins are right-closed and kept with ``min_rows`` or more.
 
     Edge i is ``start_km * (top / start_km) ** (i / n_bins)``, the last edge is
-    the largest distance itself. The largest distance is a scalar subquery.
+    the largest distance itself. The largest distance is one aggregated
+    number, read once and used as a literal so the per-row expression folds.
     """
     df = features.filter(F.col("distance_km") > 0).select("distance_km", "duration_min")
-    top = df.select(F.max("distance_km")).scalar()
+    largest = df.agg(F.max("distance_km")).first()[0]
+    if largest is None:
+        return df.sparkSession.createDataFrame([], "bin int, midpoint double, n bigint, median double")
+    top = F.lit(float(largest))
 
     def edge(i):
         return F.when(i >= n_bins, top).otherwise(F.lit(start_km) * F.pow(top / F.lit(start_km), i / F.lit(n_bins)))
 
-    # The edges become a column first: a subquery may not sit in a per-row expression twice over.
-    lower = df.withColumn("_edges", F.array(*[edge(F.lit(i)) for i in range(n_bins)]))
-    # bin = (number of edges strictly below the distance) - 1
-    b = count_edges_below(F.col("distance_km"), F.col("_edges"), n_bins, strict=True) - 1
-    binned = lower.select(b.alias("bin"), "duration_min").filter(F.col("bin") >= 0)
+    # Count of edges strictly below the distance: estimated from the log
+    # position, then corrected by comparing with the two neighbouring edges,
+    # so each row needs two edges rather than all of them.
+    d = F.col("distance_km")
+    t = F.lit(float(n_bins)) * F.log(d / F.lit(start_km)) / F.log(top / F.lit(start_km))
+    est = F.least(F.greatest(F.ceil(t), F.lit(0)), F.lit(n_bins)).cast("int")
+    below_est = F.when(est > 0, edge(est - 1) < d).otherwise(F.lit(True))
+    next_below = F.when(est < n_bins, edge(est) < d).otherwise(F.lit(False))
+    count = F.when(~below_est, est - 1).when(next_below, est + 1).otherwise(est)
+    b = F.when(top > start_km, count - 1).otherwise(F.when(d > start_km, F.lit(n_bins - 1)).otherwise(F.lit(-1)))
+    binned = df.select(b.alias("bin"), "duration_min").filter(F.col("bin") >= 0)
     out = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"), median("duration_min").alias("median"))
     i = F.col("bin")
     return out.filter(F.col("n") >= min_rows).select(
