@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from helpers import ride, rides_df
 from velora.operators.cleaning import clean_funnel, clean_trips

@@ -1,7 +1,6 @@
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
 
 from velora.functions.columns import round_half_even, round_significant
 from velora.functions.distributions import chi2_survival, ks_asymptotic_pvalue

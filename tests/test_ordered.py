@@ -2,7 +2,6 @@ import datetime as dt
 import random
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from velora.operators.ordered import mid_ranks, running_totals, split_position, temporal_split
 
