@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from velora.functions.columns import as_col
 from velora.functions.trips import speed_kmh
-from velora.operators.ordered import mid_ranks
+from velora.operators.ordered import exact_quantiles, mid_ranks
 from velora.operators.profiling import by_dimensions
 from velora.operators.cleaning import CLEAN_RIDES_SQL
 from velora.operators.features import FEATURES_SQL
-from velora.operators.quantiles import approx_percentiles, median, percentile, percentiles
+from velora.operators.quantiles import approx_percentiles, median, percentiles
 
 BIKE_TYPES = ("classic_bike", "electric_bike", "docked_bike")
 
@@ -100,12 +100,30 @@ def duration_shape(clean: DataFrame) -> DataFrame:
     return row.select(F.inline(rows))
 
 
+def _join_on_keys(left: DataFrame, right: DataFrame, keys) -> DataFrame:
+    """Join two per-group tables on their keys, NULL keys matching each other."""
+    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "left").drop(*[f"_k_{k}" for k in keys])
+
+
 def group_stats(clean: DataFrame, dims=("member_casual", "rideable_type")) -> DataFrame:
-    """Count, median, mean, p95 and share of trips per value of each dimension."""
+    """Count, median, mean, p95 and share of trips per value of each dimension.
+
+    Each group is a large share of all trips, so the exact median and p95
+    come from range-split running totals rather than a per-group merge in one
+    task; counts and means are one aggregation with a map-side combine.
+    """
     d = F.col("duration_min")
-    stats = (by_dimensions(clean.select(*dims, "duration_min"), dims).groupBy("dimension", "value")
-             .agg(F.count(F.lit(1)).alias("n"), median(d).alias("median"), F.avg(d).alias("mean"),
-                  percentile(d, 0.95).alias("p95")))
+    long = by_dimensions(clean.select(*dims, "duration_min"), dims)
+    keys = ["dimension", "value"]
+    counts = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg(d).alias("mean"))
+    quantiles = exact_quantiles(long, "duration_min", [0.5, 0.95], by=keys) \
+        .select(*keys, F.col("q0").alias("median"), F.col("q1").alias("p95"))
+    stats = _join_on_keys(counts, quantiles, keys)
     # The grouped result is small: one row per dimension value.
     per_dim = Window.partitionBy("dimension")
     return stats.select("dimension", "value", "n", "median", "mean", "p95",
@@ -120,10 +138,14 @@ def pivot_median(df: DataFrame, value: str, row: str = "member_casual", col: str
 
 
 def box_stats(clean: DataFrame, keys=("member_casual", "rideable_type")) -> DataFrame:
-    q = percentiles("duration_min", (0.05, 0.25, 0.5, 0.75, 0.95))
-    return (clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-            .select(*keys, "n", *[F.col("_q")[i].alias(name)
-                                  for i, name in enumerate(("p05", "p25", "p50", "p75", "p95"))]))
+    """Exact 5th, 25th, 50th, 75th and 95th percentiles of duration per group,
+    from range-split running totals (no task holds a whole group)."""
+    keys = list(keys)
+    names = ("p05", "p25", "p50", "p75", "p95")
+    counts = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    q = exact_quantiles(clean, "duration_min", (0.05, 0.25, 0.5, 0.75, 0.95), by=keys) \
+        .select(*keys, *[F.col(f"q{i}").alias(name) for i, name in enumerate(names)])
+    return _join_on_keys(counts, q, keys).select(*keys, "n", *names)
 
 
 def speed_by_type(features: DataFrame) -> DataFrame:
