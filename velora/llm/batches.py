@@ -29,13 +29,18 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             yield batch.slice(start, end - start)
 
 
+def strings(values: pa.Array) -> list[str]:
+    """The values as Python strings; several times as fast as ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def words(text: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     """Words between white space: a code for each word, the distinct words, and words per text."""
     lists = pc.ascii_split_whitespace(text)
     counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
     flat = pc.dictionary_encode(lists.flatten())
     codes = flat.indices.to_numpy(zero_copy_only=False)
-    vocabulary = flat.dictionary.to_pylist()
+    vocabulary = strings(flat.dictionary)
     if "" in vocabulary:  # white space at an end of a text gives an empty word
         empty = vocabulary.index("")
         filled = codes != empty

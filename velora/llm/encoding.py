@@ -7,6 +7,7 @@ whole text at a fraction of the work.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -16,9 +17,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Pieces remembered by one Python worker (about 200 bytes each).
-CACHE_PIECES = 800_000
+from velora.llm.batches import strings
+
+# Pieces remembered by one Python worker (about 200 bytes each): new ones, and as many from before.
+CACHE_PIECES = 500_000
 PIECE_START = re.compile(r"(?<=\S)(?= )")
+MARKS = frozenset(".,")
+# A normalizer of these steps only puts ASCII text in lower case; white space is dropped later anyway.
+FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]
 
 
 class PieceEncoder:
@@ -26,29 +32,45 @@ class PieceEncoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.folded = None
+        if (json.loads(self.tokenizer.to_str())["normalizer"] or {}).get("normalizers") == FOLDING:
+            self.folded = Tokenizer.from_file(path)
+            self.folded.encode_special_tokens = True
+            self.folded.normalizer = normalizers.Sequence([])
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def learn(self, pieces: set[str]) -> None:
+        """Encode pieces that are not known yet."""
+        new = []
+        for p in pieces:
+            if p not in self.known:
+                if p in self.older:
+                    self.known[p] = self.older[p]
+                else:
+                    new.append(p)
+        plain = [p for p in new if self.folded and p.isascii()]
+        for tokenizer, own in ((self.folded, plain), (self.tokenizer, [p for p in new if not (self.folded and p.isascii())])):
+            for start in range(0, len(own), 10_000):
+                part = own[start:start + 10_000]
+                encoded = tokenizer.encode_batch_fast(part, add_special_tokens=False)
+                self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(part, encoded))
 
     def ids_of(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece as unsigned 32-bit integers."""
-        known = self.known
-        new = [p for p in pieces if p not in known]
-        if len(known) + len(new) > CACHE_PIECES:
-            known.clear()
-            new = pieces
+        if len(self.known) > CACHE_PIECES:
+            self.known, self.older = {}, self.known
         # A full stop or comma after a letter is always a token of its own.
-        ends = [p[-1] if p[-1:] in (".", ",") and p[-2:-1].isalpha() else "" for p in new]
-        cores = [p[:-1] if end else p for p, end in zip(new, ends)]
-        asked = list({p for p in (*cores, ".", ",") if p not in known})
-        for start in range(0, len(asked), 10_000):
-            part = asked[start:start + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            known.update((p, array("I", e.ids).tobytes()) for p, e in zip(part, encoded))
-        known.update((p, known[core] + known[end]) for p, core, end in zip(new, cores, ends) if end)
-        return [known[p] for p in pieces]
+        cores = [p[:-1] if p[-1:] in MARKS and p[-2:-1].isalpha() else p for p in pieces]
+        if self.folded:
+            cores = [p.lower() if p.isascii() else p for p in cores]
+        self.learn({*cores, *MARKS})
+        known = self.known
+        return [known[core] if len(core) == len(p) else known[core] + known[p[-1]] for core, p in zip(cores, pieces)]
 
     def encode(self, text: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the number of ids of each text.
@@ -60,7 +82,7 @@ class PieceEncoder:
         counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
         flat = pc.dictionary_encode(lists.flatten())
         codes = flat.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        pieces = flat.dictionary.to_pylist()
+        pieces = strings(flat.dictionary)
         first = np.cumsum(counts) - counts
         heads = [pieces[c] for c in codes[first]]
         # A space after white space may belong to the token before it: cut those texts elsewhere.

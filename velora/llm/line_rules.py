@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
-from velora.llm.batches import append, slices, texts, words
+from velora.llm.batches import append, slices, strings, texts, words
 
 SYMBOL = re.compile(r"[#*$%&|<>]")
 SEPARATOR = re.compile(r"(?:^|\s)[|»›>•·/]+(?=\s|$)")
@@ -89,7 +89,7 @@ def clean_lines(docs: DataFrame, text_column: str = "text", least_words: int = 2
             owners = np.repeat(np.arange(len(counts)), counts)
             sizes = np.array([(len(w), 0 if w.isalpha() else len(SYMBOL.findall(w))) for w in vocabulary], float).reshape(-1, 2)
             repeated = repeated_words(codes, owners, len(counts))
-            lists = content.to_pylist()
+            lists = strings(content)
             clean = ["\n".join(line for line in x.split("\n") if line.strip() and keeps_line(line)) for x in lists]
             left = np.fromiter((len(x.split()) for x in clean), np.int64, len(clean))
             failed = (counts < least_words) | (repeated > most_repeated * counts + 1e-9)

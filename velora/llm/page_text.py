@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from velora.llm.batches import append, slices, texts
+from velora.llm.batches import append, slices, strings, texts
 
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -130,7 +130,7 @@ def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, html_column):
-            found = [main_text(x) for x in texts(part, html_column).to_pylist()]
+            found = [main_text(x) for x in strings(texts(part, html_column))]
             yield append(part.drop_columns([html_column]), text=pa.array(found, pa.string()), n_chars=pa.array(map(len, found), pa.int64()))
 
     return pages.select(*(f.name for f in kept), html_column).mapInArrow(run, StructType([*kept, StructField("text", StringType()), StructField("n_chars", LongType())]))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from velora.llm.batches import append, slices, texts, words
+from velora.llm.batches import append, slices, strings, texts, words
 from velora.llm.labelled import labelled_sample
 from velora.session import run_dir
 
@@ -46,7 +46,7 @@ def statistics(text: pa.Array) -> np.ndarray:
         return np.bincount(docs[step:][equal], minlength=len(counts)) / n
 
     distinct = np.bincount(np.unique(docs * max(len(vocabulary), 1) + codes) // max(len(vocabulary), 1), minlength=len(counts))
-    lines = [[line for line in x.split("\n") if line] for x in text.to_pylist()]
+    lines = [[line for line in x.split("\n") if line] for x in strings(text)]
     line_counts = np.array([len(x) for x in lines], float)
     new_lines = np.array([len(set(x)) for x in lines], float)
     characters = np.maximum(length, 1)

@@ -50,25 +50,36 @@ def unpack_ids(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
-def id_lists(ids: np.ndarray, edges: np.ndarray) -> pa.Array:
-    """A binary value for each stretch of ids between two edges."""
-    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer((edges * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
+def id_lists(ids: np.ndarray, edges: np.ndarray, kind: str = "<u4") -> pa.Array:
+    """A binary value of little-endian integers for each stretch of ids between two edges."""
+    places = (edges * np.dtype(kind).itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(places), pa.py_buffer(ids.astype(kind))])
+
+
+def all_ids(batch: pa.RecordBatch, column: str = "ids", width: str = "id_bytes") -> np.ndarray:
+    """The ids of all documents of a batch, one after another."""
+    kind = f"<u{batch.column(width)[0].as_py()}"
+    return np.frombuffer(b"".join(batch.column(column).to_numpy(zero_copy_only=False)), kind)
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
-    """Columns doc_id, ids (little-endian unsigned 32-bit integers) and n_tokens of each document.
+    """Columns doc_id, ids, n_tokens and id_bytes of each document.
 
-    A null text counts as empty; ``end_id`` ends every document.
+    ``ids`` are little-endian unsigned integers of ``id_bytes`` bytes: two if the
+    vocabulary allows, else four. A null text counts as empty; ``end_id`` ends every document.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            ids, counts = encoder(tokenizer_path).encode(texts(part, "text"), end_id)
-            lists = id_lists(ids, np.concatenate([[0], np.cumsum(counts)]))
-            yield pa.RecordBatch.from_arrays([part.column(0), lists, pa.array(counts)], names=["doc_id", "ids", "n_tokens"])
+            known = encoder(tokenizer_path)
+            width = 2 if max(known.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+            ids, counts = known.encode(texts(part, "text"), end_id)
+            lists = id_lists(ids, np.concatenate([[0], np.cumsum(counts)]), f"<u{width}")
+            yield pa.RecordBatch.from_arrays([part.column(0), lists, pa.array(counts), pa.array([width] * len(counts), pa.int32())],
+                                             names=["doc_id", "ids", "n_tokens", "id_bytes"])
 
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")) \
-        .mapInArrow(run, "doc_id long, ids binary, n_tokens long")
+        .mapInArrow(run, "doc_id long, ids binary, n_tokens long, id_bytes int")
 
 
 def rank_by_frequency(encoded: DataFrame) -> np.ndarray:
@@ -79,14 +90,14 @@ def rank_by_frequency(encoded: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                own = np.bincount(np.frombuffer(ids.as_buffer(), np.uint32), minlength=len(total))
+            if batch.num_rows:
+                own = np.bincount(all_ids(batch), minlength=len(total))
                 own[:len(total)] += total
                 total = own
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
 
-    rows = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    rows = encoded.select("ids", "id_bytes").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     return rows.sort_values(["n", "id"], ascending=[False, True])["id"].to_numpy(np.uint32)
 
 
@@ -106,10 +117,12 @@ def write_token_files(encoded: DataFrame, folder: str) -> None:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, missing, counts, control, data, left = [], [], [], [], [], np.zeros(0, np.uint32)
         for batch in batches:
+            if not batch.num_rows:
+                continue
             doc_ids.append(batch.column(0).fill_null(0).to_numpy(zero_copy_only=False).astype("<i8"))
             missing.append(batch.column(0).is_null().to_numpy(zero_copy_only=False).astype(np.uint8))
             counts.append(batch.column(2).to_numpy().astype("<i8"))
-            own = np.concatenate([left, ranks[np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32)]])
+            own = np.concatenate([left, ranks[all_ids(batch)]])
             whole = len(own) // 4 * 4  # four ids share a control byte
             for out, more in zip((control, data), pack_ids(own[:whole])):
                 out.append(more)
@@ -123,7 +136,7 @@ def write_token_files(encoded: DataFrame, folder: str) -> None:
         header = f"VTOK1 {len(n)} {n.sum()} {size} ".encode().ljust(HEADER_BYTES)
         yield pa.RecordBatch.from_arrays([pa.array([b"".join([header, *(x.tobytes() for x in (*doc_ids, *missing, n)), *control, *data])], pa.binary())], names=["value"])
 
-    encoded.select("doc_id", "ids", "n_tokens").repartitionByRange(max(1, -(-total // IDS_PER_FILE)), "doc_id") \
+    encoded.select("doc_id", "ids", "n_tokens", "id_bytes").repartitionByRange(max(1, -(-total // IDS_PER_FILE)), "doc_id") \
         .sortWithinPartitions("doc_id", "ids").mapInArrow(pack, "value binary") \
         .select(F.col("value").cast("string")).write.text(f"{folder}/files")
 
