@@ -22,7 +22,6 @@ from velora.llm.batches import strings
 # Pieces remembered by one Python worker (about 200 bytes each): new ones, and as many from before.
 CACHE_PIECES = 500_000
 PIECE_START = re.compile(r"(?<=\S)(?= )")
-MARKS = frozenset(".,")
 # A normalizer of these steps only puts ASCII text in lower case; white space is dropped later anyway.
 FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]
 
@@ -30,6 +29,11 @@ FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "c
 class PieceEncoder:
     """Encodes texts with a ``tokenizers`` file; special-token strings in a text are plain text."""
 
+    # Put before every text that is not empty.
+    lead = ""
+    # After a letter, these are always tokens of their own.
+    marks = frozenset(".,")
+
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, normalizers
@@ -64,11 +68,10 @@ class PieceEncoder:
         """The ids of each piece as unsigned 32-bit integers."""
         if len(self.known) > CACHE_PIECES:
             self.known, self.older = {}, self.known
-        # A full stop or comma after a letter is always a token of its own.
-        cores = [p[:-1] if p[-1:] in MARKS and p[-2:-1].isalpha() else p for p in pieces]
+        cores = [p[:-1] if p[-1:] in self.marks and p[-2:-1].isalpha() else p for p in pieces]
         if self.folded:
             cores = [p.lower() if p.isascii() else p for p in cores]
-        self.learn({*cores, *MARKS})
+        self.learn({*cores, *self.marks})
         known = self.known
         return [known[core] if len(core) == len(p) else known[core] + known[p[-1]] for core, p in zip(cores, pieces)]
 
@@ -84,7 +87,7 @@ class PieceEncoder:
         codes = flat.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         pieces = strings(flat.dictionary)
         first = np.cumsum(counts) - counts
-        heads = [pieces[c] for c in codes[first]]
+        heads = [self.lead + pieces[c] for c in codes[first]]
         # A space after white space may belong to the token before it: cut those texts elsewhere.
         loose = np.fromiter((not p or p[-1].isspace() for p in pieces), bool, len(pieces))
         owner = np.repeat(np.arange(n), counts)
@@ -94,7 +97,8 @@ class PieceEncoder:
         if len(rest):
             parts = np.split(codes, first[1:])
             for i in rest:
-                own = PIECE_START.split(text[int(i)].as_py())
+                whole = text[int(i)].as_py()
+                own = PIECE_START.split(self.lead + whole if whole else "")
                 parts[i] = np.arange(len(keys), len(keys) + len(own))
                 keys += own
             codes = np.concatenate(parts)

@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velora.llm.exact_copies import group_copies
+from velora.llm.licenses import find_notices
 from velora.llm.line_rules import clean_lines
 from velora.llm.packing import pack_documents
 from velora.llm.page_text import extract_text
 from velora.llm.quality import fit_quality, score_quality
+from velora.llm.sentence_pieces import decode_pieces, encode_pieces
 from velora.llm.simhash import group_near_copies
 from velora.llm.token_files import encode_documents, read_token_files, write_token_files
 from velora.llm.toxicity import fit_toxicity, score_toxicity
@@ -84,3 +86,15 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint every document and name the group of near copies it belongs to."""
     groups = group_near_copies(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find license notices in every document."""
+    return find_notices(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")).select("doc_id", "licenses")
+
+
+def sentence_piece_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with SentencePiece, decode the ids again, and return counts and checksums of both."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_pieces(spark.read.parquet(f"{tables_dir}/documents.parquet"), path)
+    return decode_pieces(encoded, path).select("doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"), F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
