@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text handled at once inside a task; a longer document is handled alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def texts(batch: pa.RecordBatch, column: str) -> pa.Array:
@@ -27,6 +27,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
         edges = np.flatnonzero(np.diff(part)) + 1
         for start, end in zip([0, *edges], [*edges, batch.num_rows]):
             yield batch.slice(start, end - start)
+    # Python workers live on; what they keep unused is missing elsewhere.
+    pa.default_memory_pool().release_unused()
 
 
 def strings(values: pa.Array) -> list[str]:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from velora.llm.batches import strings
 
 # Pieces remembered by one Python worker (about 200 bytes each): new ones, and as many from before.
-CACHE_PIECES = 500_000
+CACHE_PIECES = 350_000
 PIECE_START = re.compile(r"(?<=\S)(?= )")
 # A normalizer of these steps only puts ASCII text in lower case; white space is dropped later anyway.
 FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +50,7 @@ def windows(hashes: Column, step: int) -> Column:
 
 def least_hash(window: Column, band: int) -> Column:
     """The MinHash value of a window: its least hash after the band's permutation."""
-    mask = F.lit(xxhash.xxh64_intdigest(str(band)) - (1 << 63))
-    return F.least(*(F.get(window, F.lit(k)).bitwiseXOR(mask) for k in range(WINDOW)))
+    return F.least(*(F.when(F.get(window, F.lit(k)).isNotNull(), F.xxhash64(F.get(window, F.lit(k)), F.lit(band))) for k in range(WINDOW)))
 
 
 def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, text_column: str = "text") -> DataFrame:
@@ -72,7 +70,9 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, text_column
         return reduce(Column.__or__, (least_hash(window, k).isin(*{band[k] for row in known for band in row.bands}) for k in range(BANDS)))
 
     found = F.array(*(F.struct(F.lit(row.name).alias("name"), (F.size(F.array_intersect("_hashes", F.array(*map(F.lit, set(row.hashes))))) / len(set(row.hashes))).alias("contained")) for row in known))
+    # Without any shingle of a notice, no window can share a least hash with one: most texts end here.
+    shared = F.arrays_overlap("_hashes", F.array(*map(F.lit, {h for row in known for h in row.hashes})))
     return with_shingles(docs, text_column) \
-        .withColumn("_candidate", F.exists(windows(F.col("_hashes"), STEP), meets)) \
+        .withColumn("_candidate", shared & F.exists(windows(F.col("_hashes"), STEP), meets)) \
         .withColumn("licenses", F.when(F.col("_candidate"), F.filter(found, lambda x: x["contained"] >= LEAST_CONTAINED)).otherwise(F.array().cast("array<struct<name:string,contained:double>>"))) \
         .drop("_hashes", "_candidate")

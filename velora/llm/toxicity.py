@@ -56,14 +56,15 @@ class ToxicityModel:
 
     def marginals(self, emissions: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Probability that each token is toxic, for texts of the given numbers of tokens one after another."""
-        return toxic_marginals(emissions, counts, self.steps)[0]
+        _, ahead, behind = passes(emissions, counts, self.steps)
+        odds = ahead * behind
+        return odds / (1 + odds)
 
 
-def toxic_marginals(emissions: np.ndarray, counts: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over many sequences at once.
+def passes(emissions: np.ndarray, counts: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Forward-backward over many sequences at once, carrying odds of toxic against clean.
 
-    Returns the probability of the toxic state for each token, and the expected
-    number of each kind of step. Only odds of toxic against clean are carried along.
+    Returns for each token its own odds, and those after the forward and the backward pass.
     """
     order = np.argsort(-counts, kind="stable")
     starts, sizes = (np.cumsum(counts) - counts)[order], counts[order]
@@ -81,6 +82,13 @@ def toxic_marginals(emissions: np.ndarray, counts: np.ndarray, steps: np.ndarray
         at = starts[:active[k + 1]] + k
         after = weight[at + 1] * behind[at + 1]
         behind[at] = (tc + tt * after) / (cc + ct * after)
+    return weight, ahead, behind
+
+
+def toxic_marginals(emissions: np.ndarray, counts: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of the toxic state for each token, and the expected number of each kind of step."""
+    weight, ahead, behind = passes(emissions, counts, steps)
+    (cc, ct), (tc, tt) = np.exp(steps)
     odds = ahead * behind
     inner = np.ones(len(emissions), bool)
     inner[(np.cumsum(counts) - counts)[counts > 0]] = False
