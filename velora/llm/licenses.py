@@ -10,6 +10,7 @@ longer templates share more with a window. Exact containment then decides.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,14 +33,19 @@ NOTICES = {
 }
 
 
-def with_shingles(rows: DataFrame, text_column: str) -> DataFrame:
-    """The rows with _hashes, those of all stretches of ``SHINGLE_WORDS`` words without case and punctuation."""
-    own = F.filter(F.split(F.lower(F.coalesce(text_column, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    last = F.size("_words") - SHINGLE_WORDS
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-    # The words are a column of their own, so that they are not split anew for every stretch.
-    return rows.withColumn("_words", own) \
-        .withColumn("_hashes", F.transform(starts, lambda i: F.xxhash64(*(F.get("_words", i + k) for k in range(SHINGLE_WORDS))))).drop("_words")
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, even where the optimizer copies the expression."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def shingles(text: Column) -> Column:
+    """Hashes of all stretches of ``SHINGLE_WORDS`` words, without case and punctuation; null counts as empty."""
+    def hashed(own: Column) -> Column:
+        last = F.size(own) - SHINGLE_WORDS
+        starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.xxhash64(*(F.get(own, i + k) for k in range(SHINGLE_WORDS))))
+
+    return bound(F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != ""), hashed)
 
 
 def windows(hashes: Column, step: int) -> Column:
@@ -62,17 +68,19 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, text_column
     """
     spark = docs.sparkSession
     known = spark.createDataFrame(sorted(notices.items()), "name string, text string")
-    known = with_shingles(known, "text").select("name", F.col("_hashes").alias("hashes"), F.transform(windows(F.col("_hashes"), 1), lambda w: F.array(*(least_hash(w, k) for k in range(BANDS)))).alias("bands")).collect()
+    bands = lambda hashes: F.transform(windows(hashes, 1), lambda w: F.array(*(least_hash(w, k) for k in range(BANDS))))
+    known = known.select("name", shingles(F.col("text")).alias("hashes")).select("name", "hashes", bands(F.col("hashes")).alias("bands")).collect()
     if empty := [row.name for row in known if not row.hashes]:
         raise ValueError(f"notices of fewer than {SHINGLE_WORDS} words: {empty}")
 
     def meets(window: Column) -> Column:
         return reduce(Column.__or__, (least_hash(window, k).isin(*{band[k] for row in known for band in row.bands}) for k in range(BANDS)))
 
-    found = F.array(*(F.struct(F.lit(row.name).alias("name"), (F.size(F.array_intersect("_hashes", F.array(*map(F.lit, set(row.hashes))))) / len(set(row.hashes))).alias("contained")) for row in known))
-    # Without any shingle of a notice, no window can share a least hash with one: most texts end here.
-    shared = F.arrays_overlap("_hashes", F.array(*map(F.lit, {h for row in known for h in row.hashes})))
-    return with_shingles(docs, text_column) \
-        .withColumn("_candidate", shared & F.exists(windows(F.col("_hashes"), STEP), meets)) \
-        .withColumn("licenses", F.when(F.col("_candidate"), F.filter(found, lambda x: x["contained"] >= LEAST_CONTAINED)).otherwise(F.array().cast("array<struct<name:string,contained:double>>"))) \
-        .drop("_hashes", "_candidate")
+    def scan(hashes: Column) -> Column:
+        found = F.array(*(F.struct(F.lit(row.name).alias("name"), (F.size(F.array_intersect(hashes, F.array(*map(F.lit, set(row.hashes))))) / len(set(row.hashes))).alias("contained")) for row in known))
+        # Without any shingle of a notice, no window can share a least hash with one: most texts end here.
+        shared = F.arrays_overlap(hashes, F.array(*map(F.lit, {h for row in known for h in row.hashes})))
+        return F.when(shared & F.exists(windows(hashes, STEP), meets), F.filter(found, lambda x: x["contained"] >= LEAST_CONTAINED)) \
+            .otherwise(F.array().cast("array<struct<name:string,contained:double>>"))
+
+    return docs.withColumn("licenses", bound(shingles(F.col(text_column)), scan))
