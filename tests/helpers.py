@@ -37,17 +37,14 @@ def rides_df(spark, rows):
 
 
 def many_rides(n, seed=0, minutes=None):
-    """``n`` plausible trips spread over July 2026 (deterministic)."""
-    import random
-    rnd = random.Random(seed)
+    """``n`` trips on a fixed timetable: one every seven minutes, between stations along a line."""
     out = []
     for i in range(n):
-        m = minutes if minutes is not None else min(1439.0, max(1.0, rnd.lognormvariate(1.85, 0.75)))
-        started = START + dt.timedelta(minutes=rnd.randint(0, 20 * 24 * 60))
-        out.append(ride(ride_id=f"R{i:07d}", minutes=m, start=f"Station {i % 7}", end=f"Station {(i + 3) % 7}",
-                        start_id=f"S{i % 7}", end_id=f"S{(i + 3) % 7}",
-                        bike="classic_bike" if i % 2 else "electric_bike",
-                        user="member" if rnd.random() < 0.72 else "casual", started=started,
-                        start_lat=40.72 + rnd.gauss(0, 0.01), start_lng=-74.04 + rnd.gauss(0, 0.01),
-                        end_lat=40.73 + rnd.gauss(0, 0.01), end_lng=-74.03 + rnd.gauss(0, 0.01)))
+        k = i + seed
+        hop = 1 + k % 5
+        out.append(ride(ride_id=f"R{i:07d}", minutes=minutes if minutes is not None else 2.5 + 3 * hop + k % 4,
+                        start=f"Pier {k % 11}", end=f"Pier {k % 11 + hop}", start_id=f"P{k % 11}", end_id=f"P{k % 11 + hop}",
+                        bike=("classic_bike", "electric_bike")[k // 2 % 2], user=("member", "casual", "member")[k % 3],
+                        started=START + dt.timedelta(minutes=7 * i), start_lat=40.71 + 0.002 * (k % 11), start_lng=-74.05,
+                        end_lat=40.71 + 0.002 * (k % 11 + hop), end_lng=-74.05 + 0.001 * hop))
     return out

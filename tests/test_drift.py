@@ -24,18 +24,17 @@ def numeric_stats(spark, ref, cur):
 
 
 def test_identical_sides_give_zero(spark):
-    x = np.random.default_rng(1).normal(10, 2, 2000)
-    psi, ks, p, js = numeric_stats(spark, x, x)
+    psi, ks, p, js = numeric_stats(spark, range(50), range(50))
     assert psi == 0.0 and ks == 0.0 and p == 1.0 and js == 0.0
 
 
-def test_shifted_sample_drifts(spark):
-    rng = np.random.default_rng(42)
-    n = rng.normal(10, 2, 5000)
-    psi, ks, p, js = numeric_stats(spark, n, n + 5)
-    assert psi > 0.25 and ks > 0.5 and p < 0.01 and 0 <= js <= math.log(2)
-    psi2, *_ = numeric_stats(spark, n, rng.normal(10, 2, 5000))
-    assert psi2 < 0.05
+def test_half_overlapping_and_interleaved_values(spark):
+    # Half of the current values lie above all reference values.
+    psi, ks, p, js = numeric_stats(spark, range(100), range(50, 150))
+    assert ks == 0.5 and p < 1e-9 and psi > 1 and 0 < js < math.log(2)
+    # Even against odd numbers: one value is always ahead.
+    _, ks, p, _ = numeric_stats(spark, range(0, 200, 2), range(1, 200, 2))
+    assert abs(ks - 0.01) < 1e-12 and p > 0.99
 
 
 def test_ks_matches_brute_force_with_ties(spark):
@@ -67,15 +66,11 @@ def cramers(spark, ref, cur):
     return drift.cramers_v(r, c).first()
 
 
-def test_cramers_v_small_and_large_effects_with_yates(spark):
-    small = cramers(spark, ["a"] * 700 + ["b"] * 300, ["a"] * 690 + ["b"] * 310)
-    large = cramers(spark, ["a"] * 700 + ["b"] * 300, ["a"] * 300 + ["b"] * 700)
-    assert small.v < 0.1 and large.v > 0.3
-    obs = np.array([[700, 300], [690, 310]], dtype=float)
-    exp = obs.sum(1, keepdims=True) * obs.sum(0, keepdims=True) / obs.sum()
-    chi2 = (((np.abs(obs - exp) - np.minimum(0.5, np.abs(obs - exp))) ** 2) / exp).sum()
-    assert abs(small.chi2 - chi2) < 1e-9
-    assert abs(small.v - math.sqrt(chi2 / 2000)) < 1e-12
+def test_cramers_v_by_hand(spark):
+    # Expected counts are 40 and 60, each 20 off; half a count less after the correction for two by two tables.
+    found = cramers(spark, ["a"] * 60 + ["b"] * 40, ["a"] * 20 + ["b"] * 80)
+    assert abs(found.chi2 - 19.5 ** 2 * (2 / 40 + 2 / 60)) < 1e-9
+    assert abs(found.v - math.sqrt(31.6875 / 200)) < 1e-12
 
 
 def test_one_category_and_null_category(spark):
@@ -86,24 +81,20 @@ def test_one_category_and_null_category(spark):
 
 
 def test_report_alerts_and_skips_absent_columns(spark):
-    rng = np.random.default_rng(0)
-    n = 5000
-    base = pd.DataFrame({"duration_min": rng.lognormal(1.85, 0.75, n), "distance_km": rng.lognormal(0, 0.5, n),
-                         "member_casual": rng.choice(["member", "casual"], n),
-                         "rideable_type": rng.choice(["classic_bike", "electric_bike"], n)})
-    cur = base.copy()
-    cur["duration_min"] = cur["duration_min"] * 3
-    cur["member_casual"] = "member"
-    cur["rideable_type"] = "classic_bike"
-    frame = pd.concat([base.assign(side="reference"), cur.assign(side="current")])
-    report = drift.drift_report(spark.createDataFrame(frame), ["duration_min", "distance_km"],
-                                ["member_casual", "rideable_type", "hour"]).collect()
-    by_col = {r.column: r for r in report}
-    assert set(by_col) == {"duration_min", "distance_km", "member_casual", "rideable_type"}
-    assert by_col["duration_min"].drifted and report[0].alert and report[0].status == 1
-    calm = pd.concat([base.assign(side="reference"), base.sample(frac=1, random_state=1).assign(side="current")])
-    quiet = drift.drift_report(spark.createDataFrame(calm), ["duration_min", "distance_km"],
-                               ["member_casual", "rideable_type"]).collect()
+    i = np.arange(2400)
+    base = pd.DataFrame({"duration_min": 3.0 + i % 40, "distance_km": (i % 97) / 20,
+                         "member_casual": np.where(i % 4 == 0, "casual", "member"),
+                         "rideable_type": np.where(i % 6 < 3, "classic_bike", "electric_bike")})
+    other = base.assign(duration_min=base["duration_min"] + 25, member_casual="casual", rideable_type="electric_bike")
+
+    def report(current, categories):
+        frame = pd.concat([base.assign(side="reference"), current.assign(side="current")])
+        return drift.drift_report(spark.createDataFrame(frame), ["duration_min", "distance_km"], categories).collect()
+
+    rows = report(other, ["member_casual", "rideable_type", "hour"])
+    assert {r.column: r.drifted for r in rows} == {"duration_min": True, "distance_km": False, "member_casual": True, "rideable_type": True}
+    assert rows[0].alert and rows[0].status == 1
+    quiet = report(base[::-1], ["member_casual", "rideable_type"])
     assert quiet[0].status == 0 and not quiet[0].alert
 
 

@@ -28,3 +28,14 @@ def test_stream_monitoring_equals_batch(spark, data_dir, work_dir):
         batch_monitoring.window_summary(read_table(spark, tables, "prediction_log"))).collect()}
     assert stream.keys() == batch.keys()
     assert all(stream[k] == batch[k] for k in batch)
+
+
+def test_a_table_of_several_files_is_read_whole(spark, work_dir):
+    from velora.streaming.sources import read_table_stream
+
+    spark.range(500).repartition(4).write.parquet(f"{work_dir}/rides.parquet")
+    spark.range(7).write.parquet(f"{work_dir}/other.parquet")
+    query = read_table_stream(spark, work_dir, "rides").writeStream.format("parquet") \
+        .option("checkpointLocation", f"{work_dir}/state").trigger(availableNow=True).start(f"{work_dir}/out")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{work_dir}/out").count() == 500
