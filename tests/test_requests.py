@@ -58,7 +58,7 @@ def test_codes(validated, name, _, expected):
 def test_typed_fields(validated):
     ok = validated["valid"]
     assert ok.start_lat == VALID["start_lat"] and ok.member_casual == "casual" and str(ok.started_at) == "2026-08-21 17:42:30"
-    assert validated["other_city"].start_lat is None and validated["other_city"].end_lat == 40.7375
+    assert validated["other_city"].start_lat is None and validated["other_city"].end_lat == VALID["end_lat"]
     assert validated["empty"].member_casual is None
 
 
