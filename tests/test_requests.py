@@ -33,6 +33,18 @@ CASES = [
     ("offset", body(started_at="2026-08-21T17:42:30-04:00"), ["timezone"]),
     ("zulu", body(started_at="2026-08-21T17:42:30Z"), ["timezone"]),
     ("bad_time", body(started_at="yesterday"), ["type:started_at"]),
+    ("zone_name", body(started_at="2026-08-21T17:42:30 Europe/Paris"), ["timezone"]),
+    ("zone_utc", body(started_at="2026-08-21 17:42 UTC"), ["timezone"]),
+    ("zone_gmt", body(started_at="2026-08-21T17:42:30 GMT+2"), ["timezone"]),
+    ("short_offset", body(started_at="2026-08-21T17:42:30+2:00"), ["timezone"]),
+    ("date_only", body(started_at="2026-08-21"), ["type:started_at"]),
+    ("year_only", body(started_at="2026"), ["type:started_at"]),
+    ("no_such_day", body(started_at="2026-02-31T10:00:00"), ["type:started_at"]),
+    ("text_after", body() + " xyz", ["malformed"]),
+    ("brace_after", body() + "}", ["malformed"]),
+    ("two_objects", body() + body(), ["malformed"]),
+    ("list_of_objects", body() + "," + body(), ["malformed"]),
+    ("bracket_after", body() + ",1]", ["malformed"]),
     ("cut_off", body()[:-5], ["malformed"]),
     ("empty", "", ["malformed"]),
     ("json_null", "null", ["malformed"]),
@@ -58,7 +70,7 @@ def test_codes(validated, name, _, expected):
 def test_typed_fields(validated):
     ok = validated["valid"]
     assert ok.start_lat == VALID["start_lat"] and ok.member_casual == "casual" and str(ok.started_at) == "2026-08-21 17:42:30"
-    assert validated["other_city"].start_lat is None and validated["other_city"].end_lat == VALID["end_lat"]
+    assert all(validated["other_city"][name] is None for name in VALID)
     assert validated["empty"].member_casual is None
 
 

@@ -17,8 +17,9 @@ REQUEST_FIELDS = ("started_at", "start_lat", "start_lng", "end_lat", "end_lng",
 COORDINATES = {"start_lat": REQUEST_LAT, "start_lng": REQUEST_LNG, "end_lat": REQUEST_LAT, "end_lng": REQUEST_LNG}
 DOMAINS = {"member_casual": MEMBER_TYPES, "rideable_type": RIDEABLE_TYPES}
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-# A time-zone designator after the time of day: Z or an offset such as +02:00.
-ZONE_SUFFIX = r"\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*([Zz]|[+-]\d{2}(:?\d{2})?)\s*$"
+# A date with a time of day, and the same followed by a zone: Z, an offset such as +02:00, or a name.
+LOCAL_TIME = r"^\s*\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d+)?)?"
+ZONE = r"\s*(\[?[A-Za-z][A-Za-z_/]*)?([+-]\d{1,2}(:?\d{2}){0,2})?\]?"
 
 
 def _field_type(v: Column, name: str) -> Column:
@@ -27,15 +28,27 @@ def _field_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
 
 
+def _whole_json(body: Column) -> Column:
+    """The body as a VARIANT, NULL unless it is one JSON value and nothing else.
+
+    The parser stops after the first value and ignores what follows. Here the
+    body is the first item of an array that its own hash closes, which is only
+    reached when nothing else follows the body.
+    """
+    end = F.xxhash64(body)
+    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), end.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == end, F.try_variant_get(both, "$[0]", "variant"))
+
+
 def validate_requests(df: DataFrame, body: str = "body") -> DataFrame:
     """Append ``valid``, ``errors`` and the typed request fields.
 
     ``errors`` holds sorted distinct codes: ``malformed`` alone when the body
     is not one JSON object; otherwise ``missing:<f>``, ``extra:<f>``,
-    ``type:<f>``, ``range:<f>``, ``domain:<f>`` and ``timezone``. A typed
-    field is NULL when that field is invalid.
+    ``type:<f>``, ``range:<f>``, ``domain:<f>`` and ``timezone``. All typed
+    fields are NULL when the body is invalid.
     """
-    v = F.try_parse_json(F.col(body))
+    v = _whole_json(F.col(body))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     keys = F.json_object_keys(F.trim(F.col(body)))
     codes, typed = [], {}
@@ -50,29 +63,30 @@ def validate_requests(df: DataFrame, body: str = "body") -> DataFrame:
             in_box = value.between(lo, hi)
             codes.append(F.when(present & ~is_number, F.lit(f"type:{name}")))
             codes.append(F.when(present & is_number & ~in_box, F.lit(f"range:{name}")))
-            typed[name] = F.when(present & is_number & in_box, value)
+            typed[name] = value
         elif name == "started_at":
             text = F.try_variant_get(v, f"$.{name}", "string")
             is_text = t == "STRING"
-            zoned = text.rlike(ZONE_SUFFIX)
-            parsed = F.trim(text).try_cast("timestamp_ntz")
+            is_local = text.rlike(LOCAL_TIME + r"\s*$")
+            zoned = ~is_local & text.rlike(LOCAL_TIME + ZONE + r"\s*$")
+            parsed = F.when(is_local, F.trim(text).try_cast("timestamp_ntz"))
             codes.append(F.when(present & ~is_text, F.lit("type:started_at")))
             codes.append(F.when(present & is_text & zoned, F.lit("timezone")))
             codes.append(F.when(present & is_text & ~zoned & parsed.isNull(), F.lit("type:started_at")))
-            typed[name] = F.when(present & is_text & ~zoned, parsed)
+            typed[name] = parsed
         else:
             text = F.try_variant_get(v, f"$.{name}", "string")
             is_text = t == "STRING"
             allowed = text.isin(*DOMAINS[name])
             codes.append(F.when(present & ~is_text, F.lit(f"type:{name}")))
             codes.append(F.when(present & is_text & ~allowed, F.lit(f"domain:{name}")))
-            typed[name] = F.when(present & is_text & allowed, text)
+            typed[name] = text
     extras = F.transform(F.array_except(keys, F.array(*[F.lit(f) for f in REQUEST_FIELDS])),
                          lambda k: F.concat(F.lit("extra:"), k))
     found = F.array_sort(F.array_distinct(F.concat(F.array_compact(F.array(*codes)), extras)))
     errors = F.when(is_object, found).otherwise(F.array(F.lit("malformed")))
     out = df.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
-    return out.withColumns({name: F.when(is_object, expr) for name, expr in typed.items()})
+    return out.withColumns({name: F.when(F.col("valid"), expr) for name, expr in typed.items()})
 
 
 REQUEST_OUTPUT = ("request_id", "batch_id", "valid", "errors", *REQUEST_FIELDS)
