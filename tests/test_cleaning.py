@@ -6,24 +6,26 @@ from velora.operators.cleaning import clean_funnel, clean_trips
 from velora.operators.features import add_features
 
 
-def test_each_rule_on_single_rows(spark):
+def test_limits_of_each_rule(spark):
     rows = [
-        ride("keep", 7.5, "A", "B"),
-        ride("lost", 10.0, "A", None, end_id=None, end_lat=None, end_lng=None),
-        ride("nan_end", 10.0, "A", "B", end_lat=float("nan")),
-        ride("overlong", 25 * 60.0, "A", "B"),
-        ride("false", 1.5, "A", "A"),
-        ride("round", 25.0, "A", "A"),
-        ride("null_start_short", 1.5, None, "A"),
-        ride("negative", -3.0, "A", "B"),
-        ride("no_start", None, "A", "B", started=None),
+        ride("whole_day", 1440.0, "Pier 4", "Pier 9"),
+        ride("past_a_day", 1440.01, "Pier 4", "Pier 9"),
+        ride("loop", 2.0, "Pier 4", "Pier 4"),
+        ride("short_loop", 1.99, "Pier 4", "Pier 4"),
+        ride("short_hop", 0.2, "Pier 4", "Pier 9"),
+        ride("unnamed_end", 12.0, "Pier 4", None),
+        ride("end_without_id", 12.0, "Pier 4", "Pier 9", end_id=None),
+        ride("end_off_the_map", 12.0, "Pier 4", "Pier 9", end_lng=float("nan")),
+        ride("unnamed_start", 0.4, None, "Pier 9"),
+        ride("clock_set_back", -6.25, "Pier 4", "Pier 9"),
+        ride("no_clock", None, "Pier 4", "Pier 9", started=None),
     ]
     kept = {r["ride_id"]: r["duration_min"] for r in clean_trips(rides_df(spark, rows)).collect()}
-    assert kept == {"keep": 7.5, "round": 25.0, "null_start_short": 1.5, "negative": -3.0}
+    assert kept == {"whole_day": 1440.0, "loop": 2.0, "short_hop": 0.2, "unnamed_start": 0.4, "clock_set_back": -6.25}
 
 
 def test_names_compare_exactly(spark):
-    rows = [ride("case", 1.0, "Grove St", "grove st"), ride("space", 1.0, "Grove St ", "Grove St")]
+    rows = [ride("case", 1.0, "Pier 4", "PIER 4"), ride("space", 1.0, "Pier 4 ", "Pier 4")]
     assert clean_trips(rides_df(spark, rows)).count() == 2
 
 
@@ -37,14 +39,12 @@ def test_funnel_charges_first_rule_and_adds_up(spark):
     assert f.nulls_left == 0
 
 
-def test_features_added_without_speed_and_input_unchanged(spark):
-    df = rides_df(spark, [ride("a", 10.0, started=dt.datetime(2026, 7, 4, 23, 30))])
-    out = add_features(clean_trips(df))
-    assert {"hour", "weekday", "is_weekend", "distance_km"} <= set(out.columns)
-    assert "speed_kmh" not in out.columns
+def test_features_of_a_sunday_morning(spark):
+    clean = clean_trips(rides_df(spark, [ride(started=dt.datetime(2026, 8, 16, 6, 59, 59))]))
+    out = add_features(clean)
+    assert set(out.columns) - set(clean.columns) == {"hour", "weekday", "is_weekend", "distance_km"}
     r = out.first()
-    assert (r.hour, r.weekday, r.is_weekend) == (23, 5, True)
-    assert df.columns == [f.name for f in df.schema.fields] and "duration_min" not in df.columns
+    assert (r.hour, r.weekday, r.is_weekend) == (6, 6, True)
 
 
 def test_cleaning_plan_has_no_python_and_pushes_filters(spark, data_dir):

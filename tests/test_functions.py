@@ -7,31 +7,29 @@ from velora.functions.distributions import chi2_survival, ks_asymptotic_pvalue
 from velora.functions.trips import duration_minutes, haversine_km, is_weekend, start_weekday
 
 
-def test_haversine_known_distance_zero_symmetry_and_nulls(spark):
-    df = spark.createDataFrame(
-        [(40.7196, -74.0431, 40.7360, -74.0277), (40.72, -74.04, 40.72, -74.04), (40.7360, -74.0277, 40.7196, -74.0431),
-         (None, -74.04, 40.72, -74.04)], "a double, b double, c double, d double")
+def test_haversine_along_great_circles(spark):
+    # A degree on a meridian, a quarter of the equator, and from pole to pole: parts of 2 pi times the radius.
+    df = spark.createDataFrame([(10.0, 25.0, 11.0, 25.0), (0.0, -30.0, 0.0, 60.0), (90.0, 0.0, -90.0, 0.0), (5.0, None, 5.0, 5.0)],
+                               "a double, b double, c double, d double")
     got = [r[0] for r in df.select(haversine_km("a", "b", "c", "d")).collect()]
-    assert 1.8 <= got[0] <= 2.3
-    assert got[1] == 0.0
-    assert abs(got[0] - got[2]) < 1e-9
+    for km, degrees in zip(got, (1, 90, 180)):
+        assert abs(km / (math.radians(degrees) * 6371) - 1) < 1e-4
     assert got[3] is None
 
 
 def test_duration_is_exact_to_the_microsecond(spark):
-    start = dt.datetime(2026, 7, 1, 10, 0, 0)
-    df = spark.createDataFrame([(start, start + dt.timedelta(minutes=7, seconds=30, microseconds=6))],
+    df = spark.createDataFrame([(dt.datetime(2027, 12, 31, 23, 59, 59, 999999), dt.datetime(2028, 1, 1, 0, 3, 0, 3))],
                                "s timestamp_ntz, e timestamp_ntz")
     got = df.select(duration_minutes("s", "e")).first()[0]
-    assert abs(got - (7.5 + 6e-6 / 60)) < 1e-12
+    assert abs(got - (3 + 4e-6 / 60)) < 1e-12
 
 
 def test_weekday_monday_zero_and_weekend(spark):
-    days = [dt.datetime(2026, 7, 4, 12), dt.datetime(2026, 7, 5, 12), dt.datetime(2026, 7, 6, 12)]
+    days = [dt.datetime(2028, 2, 28 + k) if k < 2 else dt.datetime(2028, 3, k - 1) for k in range(7)]  # from a Monday over a leap day
     df = spark.createDataFrame([(d,) for d in days], "ts timestamp_ntz")
     rows = df.select(start_weekday("ts"), is_weekend("ts")).collect()
-    assert [r[0] for r in rows] == [5, 6, 0]
-    assert [r[1] for r in rows] == [True, True, False]
+    assert [r[0] for r in rows] == list(range(7))
+    assert [r[1] for r in rows] == [False] * 5 + [True] * 2
 
 
 def test_round_half_even_matches_numpy(spark):

@@ -1,6 +1,8 @@
 import datetime as dt
 import os
 
+from velora.operators.clocks import shifted_clocks
+from velora.plans.ingest import ingest_landing
 from velora.sources.landing import conform_headers, files_to_ingest, read_trip_csv
 
 DECLARED = ("ride_id,rideable_type,started_at,ended_at,start_station_name,start_station_id,end_station_name,"
@@ -63,3 +65,45 @@ def test_incremental_pick(spark):
                                      "ingested_at timestamp_ntz, rows_read bigint")
     got = {r.file_path: r.reason for r in files_to_ingest(listing, manifest).collect()}
     assert got == {"b": "changed", "c": "new"}
+
+
+def test_quotes_words_for_nothing_and_spaces_in_paths(spark, work_dir):
+    # made-up station names
+    line = 'Q1,classic_bike,2026-07-01 10:00:00,2026-07-01 10:10:00,"Pier ""Nine"", East",null,N/A,NA,40.72,-74.04,40.73,NaN,member'
+    size = write(work_dir, "q/a b+c.csv", DECLARED, [line])
+    rows, coercion = read_trip_csv(spark, work_dir, spark.createDataFrame([("q/a b+c.csv", size, None, DECLARED)], LISTING))
+    r = rows.first()
+    assert (r.start_station_name, r.start_station_id, r.end_station_name, r.end_station_id) == ('Pier "Nine", East', "null", "N/A", None)
+    assert (r.end_lat, r.end_lng, r.member_casual, r.source_file) == (40.73, None, "member", "q/a b+c.csv")
+    assert coercion.count() == 0
+
+
+def test_repeated_ingest_adds_nothing_and_changed_files_replace_their_rows(spark, work_dir):
+    line = "{},classic_bike,2026-07-01 10:00:00,2026-07-01 10:10:00,A,1,B,2,40.72,-74.04,40.73,-74.03,member"
+    raw, log = f"{work_dir}/raw", f"{work_dir}/log"
+    manifest = spark.createDataFrame([], "file_path string, file_size bigint, modified_at timestamp_ntz, ingested_at timestamp_ntz, rows_read bigint")
+
+    def ingest(manifest, **files):
+        sizes = {name: write(f"{work_dir}/in", f"{name}.csv", DECLARED, [line.format(i) for i in ids]) for name, ids in files.items()}
+        listing = spark.createDataFrame([(f"{n}.csv", s, dt.datetime(2026, 8, 1), DECLARED) for n, s in sizes.items()], LISTING)
+        ingest_landing(spark, f"{work_dir}/in", listing, manifest, raw, log)
+        return sorted((r.source_file, r.ride_id) for r in spark.read.parquet(raw).collect()), spark.read.parquet(log).count()
+
+    first = [("a.csv", "R1"), ("a.csv", "R2"), ("b.csv", "R3")]
+    assert ingest(manifest, a=["R1", "R2"], b=["R3"]) == (first, 2)
+    # stopped before its manifest was written: the same files once more
+    assert ingest(manifest, a=["R1", "R2"], b=["R3"]) == (first, 4)
+    assert ingest(spark.read.parquet(log), a=["R1", "R2"], b=["R3"]) == (first, 4)
+    assert ingest(spark.read.parquet(log), a=["R4"], b=["R3"]) == ([("a.csv", "R4"), ("b.csv", "R3")], 5)
+
+
+def test_clock_of_a_file_runs_ahead(spark):
+    # b has the hours of a and c, five hours late
+    hours = {"a": [7, 8, 8, 17], "b": [12, 13, 13, 22], "c": [7, 8, 8, 17]}
+    rows = [(f, dt.datetime(2026, 7, 1 + i, h)) for f, own in hours.items() for i, h in enumerate(own)] + [("a", None)]
+    trips = spark.createDataFrame(rows, "source_file string, started_at timestamp_ntz")
+    got = {r.source_file: r for r in shifted_clocks(trips).collect()}
+    assert (got["b"].n, got["b"].peak_hour, got["b"].shift_hours, got["b"].suspicious, got["b"].difference) == (4, 13, 5, True, 2.0)
+    assert (got["a"].n, got["a"].peak_hour, got["a"].shift_hours, got["a"].suspicious, got["a"].difference) == (4, 8, 0, False, 1.0)
+    alone = shifted_clocks(trips.filter("source_file = 'a'")).first()
+    assert (alone.difference, alone.shift_hours, alone.suspicious) == (None, None, False)

@@ -2,6 +2,7 @@ import datetime as dt
 import random
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from velora.operators.ordered import mid_ranks, running_totals, split_position, temporal_split
 
@@ -61,3 +62,15 @@ def test_exact_quantiles_match_numpy_with_ties_groups_and_nulls(spark):
     whole = exact_quantiles(df, "x", qs).first()
     xs = [x for _, x in rows if x is not None and x == x]
     assert np.allclose([whole[f"q{i}"] for i in range(len(qs))], np.quantile(xs, qs))
+
+
+def test_exact_quantiles_need_no_cartesian_product(spark):
+    from velora.operators.ordered import exact_quantiles
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        out = exact_quantiles(spark.range(100).select(F.col("id").cast("double").alias("x")), "x", [0.5])
+        assert "Cartesian" not in out._jdf.queryExecution().executedPlan().toString()
+        assert out.first()[0] == 49.5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -48,7 +48,8 @@ def running_totals(df: DataFrame, value: str, weights, by=(), n_ranges: int | No
     """Add running sums of the weight columns in ``value`` order within ``by``.
 
     ``df`` holds one row per distinct ``(by, value)``, nulls excluded by the
-    caller. Output columns ``cum_<w>`` include the row itself.
+    caller. Output columns ``cum_<w>`` include the row itself; ``all_<w>`` are
+    the totals of the group.
     """
     weights, by = list(weights), list(by)
     if n_ranges is None:
@@ -59,11 +60,12 @@ def running_totals(df: DataFrame, value: str, weights, by=(), n_ranges: int | No
     # One row per (group, range): this window runs over a small table.
     before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_range", *[F.coalesce(F.sum(f"_tot_{w}").over(before), F.lit(0))
-                                             .alias(f"_off_{w}") for w in weights])
+                                             .alias(f"_off_{w}") for w in weights],
+                            *[F.sum(f"_tot_{w}").over(Window.partitionBy(*by)).alias(f"all_{w}") for w in weights])
     inside = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     out = ranged.join(F.broadcast(offsets), [*by, "_range"])
     return out.select(*df.columns, *[(F.col(f"_off_{w}") + F.sum(w).over(inside)).alias(f"cum_{w}")
-                                     for w in weights])
+                                     for w in weights], *[f"all_{w}" for w in weights])
 
 
 def mid_ranks(df: DataFrame, value: str, out: str) -> DataFrame:
@@ -144,9 +146,7 @@ def exact_quantiles(df: DataFrame, value: str, qs, by=()) -> DataFrame:
     vals = vals.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
     counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
     cum = running_totals(counts, "_v", ["_n"], by=by)
-    sizes = counts.groupBy(*by).agg(F.sum("_n").alias("_total"))
-    cum = cum.join(sizes, by)
-    size = F.col("_total")
+    size = F.col("all__n")
     lo_rank, hi_rank, frac, holds_lo, holds_hi = [], [], [], [], []
     first = F.col("cum__n") - F.col("_n")
     for q in qs:

@@ -32,8 +32,9 @@ def latest_per_trip(rows: DataFrame, listing: DataFrame, columns=UPSERT_COLUMNS)
     return best.select(*[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
-def merge_into(current: DataFrame, delivered: DataFrame, listing: DataFrame, columns=UPSERT_COLUMNS) -> DataFrame:
-    """The table after merging ``delivered`` rows into ``current`` by trip id."""
+def merge_into(current: DataFrame, delivered: DataFrame, listing: DataFrame) -> DataFrame:
+    """The table after merging ``delivered`` rows into ``current`` by trip id, with all columns of ``current``."""
+    columns = current.columns
     return latest_per_trip(current.select(*columns).unionByName(delivered.select(*columns)), listing, columns)
 
 

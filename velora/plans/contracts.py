@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velora.operators.contracts import clean_trip_contract, evaluate, quarantine, raw_trip_contract
 from velora.plans.cleaning import clean_rides
+from velora.session import run_dir
 from velora.sources.tables import read_rides
 
 
@@ -20,6 +21,10 @@ def contract_clean_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows breaking any row-level raw rule, with the sorted labels of the rules broken."""
+    """Raw rows breaking any row-level raw rule, with the sorted labels of the rules broken.
+
+    They are set aside with all their columns in a new run folder."""
+    out = run_dir(spark, "quarantine")
     bad, _ = quarantine(read_rides(spark, tables_dir), raw_trip_contract())
-    return bad.select("ride_id", "started_at", "ended_at", "source_file", "broken")
+    bad.write.parquet(out)
+    return spark.read.parquet(out).select("ride_id", "started_at", "ended_at", "source_file", "broken")
