@@ -44,6 +44,8 @@ class SentencePieces(PieceEncoder):
         self.marks = frozenset(mark for mark in ".," if mark in self.ids and not any(a.isalpha() and b == mark for p in self.scores for a, b in zip(p, p[1:])))
         self.folded = None
         self.longest = max(map(len, self.scores))
+        # Length of the longest piece with the same three last characters; others have two at most.
+        self.reach = {p[-3:]: len(p) for p in sorted(self.scores, key=len) if len(p) > 2}
         self.known, self.older, self.neighbours = {}, {}, {}
 
     def merged(self, text: str) -> list[str]:
@@ -67,30 +69,32 @@ class SentencePieces(PieceEncoder):
 
     def cut(self, text: str) -> Iterator[str]:
         """The pieces of a text, in which spaces are written as in the model's pieces."""
-        back: dict[int, int] = {0: 0}
-        last: dict[int, str] = {0: ""}
-        done = 0
-        for end in range(1, len(text) + 1):
-            for start in range(max(done, end - self.longest), end):
+        scores, reach, neighbours = self.scores, self.reach, self.neighbours
+        last = {0: ""}  # the piece that ends at each place
+        done, length = 0, len(text)
+        for end in range(1, length + 1):
+            for start in range(max(done, end - reach.get(text[end - 3:end], 2)), end):
                 piece = text[start:end]
-                if (piece in self.scores or end - start == 1) and self.follows(last[start], piece):
-                    back[end], last[end] = start, piece
-                    break
-            if end % self.longest == 0 or end == len(text):
-                paths = {end} if end == len(text) else set(range(max(done, end - self.longest + 1), end + 1))
+                if piece in scores or end - start == 1:
+                    stay = neighbours.get((last[start], piece))
+                    if stay or stay is None and self.follows(last[start], piece):
+                        last[end] = piece
+                        break
+            if end == length or end % self.longest == 0:
+                paths = {end} if end == length else set(range(max(done, end - self.longest + 1), end + 1))
                 while len(paths) > 1:
                     latest = max(paths)
                     paths.remove(latest)
-                    paths.add(back[latest])
+                    paths.add(latest - len(last[latest]))
                 meeting = place = paths.pop()
                 found = []
                 while place > done:
                     found.append(last[place])
-                    place = back[place]
+                    place -= len(last[place])
                 yield from reversed(found)
-                if meeting > done:
+                if end < length:
                     for place in range(done, meeting):
-                        del back[place], last[place]
+                        del last[place]
                     done = meeting
 
     def learn(self, pieces: set[str]) -> None:
