@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from velora.functions.columns import as_col
 from velora.functions.trips import speed_kmh
-from velora.operators.ordered import exact_quantiles, mid_ranks
+from velora.operators.ordered import exact_quantiles, mid_ranks, with_quantiles
 from velora.operators.profiling import by_dimensions
 from velora.operators.cleaning import CLEAN_RIDES_SQL
 from velora.operators.features import FEATURES_SQL
-from velora.operators.quantiles import approx_percentiles, median, percentiles
+from velora.operators.quantiles import approx_percentiles
 
 BIKE_TYPES = ("classic_bike", "electric_bike", "docked_bike")
 
@@ -100,16 +100,6 @@ def duration_shape(clean: DataFrame) -> DataFrame:
     return row.select(F.inline(rows))
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, keys) -> DataFrame:
-    """Join two per-group tables on their keys, NULL keys matching each other."""
-    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_k_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "left").drop(*[f"_k_{k}" for k in keys])
-
-
 def group_stats(clean: DataFrame, dims=("member_casual", "rideable_type")) -> DataFrame:
     """Count, median, mean, p95 and share of trips per value of each dimension.
 
@@ -121,9 +111,7 @@ def group_stats(clean: DataFrame, dims=("member_casual", "rideable_type")) -> Da
     long = by_dimensions(clean.select(*dims, "duration_min"), dims)
     keys = ["dimension", "value"]
     counts = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg(d).alias("mean"))
-    quantiles = exact_quantiles(long, "duration_min", [0.5, 0.95], by=keys) \
-        .select(*keys, F.col("q0").alias("median"), F.col("q1").alias("p95"))
-    stats = _join_on_keys(counts, quantiles, keys)
+    stats = with_quantiles(counts, long, "duration_min", {"median": 0.5, "p95": 0.95}, keys)
     # The grouped result is small: one row per dimension value.
     per_dim = Window.partitionBy("dimension")
     return stats.select("dimension", "value", "n", "median", "mean", "p95",
@@ -134,37 +122,40 @@ def pivot_median(df: DataFrame, value: str, row: str = "member_casual", col: str
                  col_values=BIKE_TYPES) -> DataFrame:
     """Median of ``value`` with one row per ``row`` value and one column per
     listed ``col`` value; the values are given, so the pivot needs no extra pass."""
-    return df.groupBy(row).pivot(col, list(col_values)).agg(median(value))
+    medians = exact_quantiles(df, value, [0.5], by=[row, col])
+    return medians.groupBy(row).pivot(col, list(col_values)).agg(F.first("q0"))
 
 
 def box_stats(clean: DataFrame, keys=("member_casual", "rideable_type")) -> DataFrame:
     """Exact 5th, 25th, 50th, 75th and 95th percentiles of duration per group,
     from range-split running totals (no task holds a whole group)."""
     keys = list(keys)
-    names = ("p05", "p25", "p50", "p75", "p95")
     counts = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    q = exact_quantiles(clean, "duration_min", (0.05, 0.25, 0.5, 0.75, 0.95), by=keys) \
-        .select(*keys, *[F.col(f"q{i}").alias(name) for i, name in enumerate(names)])
-    return _join_on_keys(counts, q, keys).select(*keys, "n", *names)
+    return with_quantiles(counts, clean, "duration_min", {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}, keys)
 
 
 def speed_by_type(features: DataFrame) -> DataFrame:
-    df = features.filter((F.col("distance_km") > 0) & (F.col("duration_min") > 0))
-    return (df.withColumn("speed_kmh", speed_kmh()).groupBy("rideable_type")
-            .agg(F.count(F.lit(1)).alias("n"), median("speed_kmh").alias("median_speed_kmh")))
+    df = features.filter((F.col("distance_km") > 0) & (F.col("duration_min") > 0)).withColumn("speed_kmh", speed_kmh())
+    counts = df.groupBy("rideable_type").agg(F.count(F.lit(1)).alias("n"))
+    return with_quantiles(counts, df, "speed_kmh", {"median_speed_kmh": 0.5}, ["rideable_type"])
 
 
 def hourly(features: DataFrame) -> DataFrame:
-    return features.groupBy("hour").agg(F.count(F.lit(1)).alias("n"), median("duration_min").alias("median"))
+    counts = features.groupBy("hour").agg(F.count(F.lit(1)).alias("n"))
+    return with_quantiles(counts, features, "duration_min", {"median": 0.5}, ["hour"])
 
 
 def weekday_summary(features: DataFrame) -> DataFrame:
-    """Per weekday, per weekend flag, and overall, from one rollup."""
-    g = features.rollup("is_weekend", "weekday").agg(
-        F.count(F.lit(1)).alias("n"), median("duration_min").alias("median"),
-        F.grouping_id().alias("_g"))
-    level = F.when(F.col("_g") == 0, "weekday").when(F.col("_g") == 1, "weekend").otherwise("all")
-    return g.select(level.alias("level"), "is_weekend", "weekday", "n", "median")
+    """Per weekday, per weekend flag, and overall: each trip counts once at each level."""
+    def level(name: str, *keys: str) -> Column:
+        return F.struct(F.lit(name).alias("level"), *[(F.col(k) if k in keys else F.lit(None).cast(features.schema[k].dataType)).alias(k)
+                                                      for k in ("is_weekend", "weekday")])
+
+    levels = F.array(level("weekday", "is_weekend", "weekday"), level("weekend", "is_weekend"), level("all"))
+    long = features.select("duration_min", F.inline(levels))
+    keys = ["level", "is_weekend", "weekday"]
+    counts = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return with_quantiles(counts, long, "duration_min", {"median": 0.5}, keys)
 
 
 def weekday_per_day(features: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
@@ -182,11 +173,9 @@ def weekday_per_day(features: DataFrame, first_day: dt.date, last_day: dt.date)
 
 def distance_summary(features: DataFrame) -> DataFrame:
     df = features.filter(F.col("distance_km").isNotNull())
-    q = percentiles("distance_km", (0.5, 0.95))
-    return df.agg(q.alias("_q"), F.count_if(F.col("distance_km") == 0).alias("zero_n"),
-                  F.count(F.lit(1)).alias("_n")) \
-        .select(F.col("_q")[0].alias("median_km"), F.col("_q")[1].alias("p95_km"), "zero_n",
-                F.try_divide(F.col("zero_n").cast("double"), F.col("_n")).alias("zero_share"))
+    counts = df.agg(F.count_if(F.col("distance_km") == 0).alias("zero_n"), F.count(F.lit(1)).alias("_n"))
+    return with_quantiles(counts, df, "distance_km", {"median_km": 0.5, "p95_km": 0.95}) \
+        .select("median_km", "p95_km", "zero_n", F.try_divide(F.col("zero_n").cast("double"), F.col("_n")).alias("zero_share"))
 
 
 def pearson(x, y) -> Column:
@@ -282,9 +271,9 @@ def log_distance_bins(features: DataFrame, n_bins: int = 24, start_km: float = 0
     count = F.when(~below_est, est - 1).when(next_below, est + 1).otherwise(est)
     b = F.when(top > start_km, count - 1).otherwise(F.when(d > start_km, F.lit(n_bins - 1)).otherwise(F.lit(-1)))
     binned = df.select(b.alias("bin"), "duration_min").filter(F.col("bin") >= 0)
-    out = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"), median("duration_min").alias("median"))
+    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_rows)
     i = F.col("bin")
-    return out.filter(F.col("n") >= min_rows).select(
+    return with_quantiles(counts, binned, "duration_min", {"median": 0.5}, ["bin"]).select(
         i.cast("int").alias("bin"), ((edge(i) + edge(i + 1)) / 2).alias("midpoint"), "n", "median")
 
 

@@ -55,6 +55,10 @@ def running_totals(df: DataFrame, value: str, weights, by=(), n_ranges: int | No
     if n_ranges is None:
         n_ranges = range_count(df.count())
     edges = range_edges(df, value, n_ranges)
+    if not edges:  # few enough values for one sorted range
+        upto = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+        return df.select("*", *[F.sum(w).over(upto).alias(f"cum_{w}") for w in weights],
+                         *[F.sum(w).over(Window.partitionBy(*by)).alias(f"all_{w}") for w in weights])
     ranged = df.withColumn("_range", range_index(F.col(value), edges))
     totals = ranged.groupBy(*by, "_range").agg(*[F.sum(w).alias(f"_tot_{w}") for w in weights])
     # One row per (group, range): this window runs over a small table.
@@ -63,7 +67,7 @@ def running_totals(df: DataFrame, value: str, weights, by=(), n_ranges: int | No
                                              .alias(f"_off_{w}") for w in weights],
                             *[F.sum(f"_tot_{w}").over(Window.partitionBy(*by)).alias(f"all_{w}") for w in weights])
     inside = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    out = ranged.join(F.broadcast(offsets), [*by, "_range"])
+    out = ranged.join(offsets, [*by, "_range"])
     return out.select(*df.columns, *[(F.col(f"_off_{w}") + F.sum(w).over(inside)).alias(f"cum_{w}")
                                      for w in weights], *[f"all_{w}" for w in weights])
 
@@ -134,43 +138,42 @@ def exact_quantiles(df: DataFrame, value: str, qs, by=()) -> DataFrame:
     one row per group of ``by`` with columns ``q0, q1, ...`` for ``qs``.
 
     Rows are counted per distinct value, running totals of those counts are
-    taken over value ranges (no task holds a whole group), and only the few
-    distinct values whose rank range holds a target rank are kept and
-    combined in one aggregation per group. NULL and NaN values are ignored;
-    an empty group gives NULLs.
+    taken over value ranges (no task holds a whole group), and the distinct
+    values whose rank range holds a target rank are combined in one
+    aggregation per group. NULL and NaN values are ignored. Without ``by``
+    there is always one row, of NULLs for an empty input.
     """
     keys = list(by)
-    v = F.col(value).cast("double")
-    vals = df.select(*keys, v.alias("_v")) if keys else df.select(F.lit(0).alias("_g"), v.alias("_v"))
-    by = keys or ["_g"]
-    vals = vals.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    # A struct is never NULL itself, so groups with NULL keys join like any other.
+    group = [F.struct(*keys).alias("_g")] if keys else []
+    by = ["_g"] if keys else []
+    vals = df.select(*group, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
     counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
     cum = running_totals(counts, "_v", ["_n"], by=by)
-    size = F.col("all__n")
-    lo_rank, hi_rank, frac, holds_lo, holds_hi = [], [], [], [], []
     first = F.col("cum__n") - F.col("_n")
-    for q in qs:
-        pos = (size - 1).cast("double") * float(q)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        lo_rank.append(lo)
-        hi_rank.append(hi)
-        frac.append(pos - lo)
-        holds_lo.append((first <= lo) & (lo < F.col("cum__n")))
-        holds_hi.append((first <= hi) & (hi < F.col("cum__n")))
     # The target values are picked inside the aggregation (no filter), which
     # keeps the conditions out of Catalyst's constraint inference.
-    flagged = cum.select(*by, "_v", *[c.alias(f"_l{i}") for i, c in enumerate(holds_lo)],
-                         *[c.alias(f"_h{i}") for i, c in enumerate(holds_hi)],
-                         *[c.alias(f"_f{i}") for i, c in enumerate(frac)])
-    picked = flagged.groupBy(*by).agg(
-        *[F.max(F.when(F.col(f"_l{i}"), F.col("_v"))).alias(f"_lo{i}") for i in range(len(qs))],
-        *[F.max(F.when(F.col(f"_h{i}"), F.col("_v"))).alias(f"_hi{i}") for i in range(len(qs))],
-        *[F.max(f"_f{i}").alias(f"_fr{i}") for i in range(len(qs))])
-    out = picked.select(*keys, *[(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_fr{i}"))
-                                 .alias(f"q{i}") for i in range(len(qs))])
-    if keys:
-        return out
-    # one row even for an empty input
-    return out.unionByName(df.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(f"q{i}")
-                                                            for i in range(len(qs))])) \
-        .agg(*[F.max(f"q{i}").alias(f"q{i}") for i in range(len(qs))])
+    flags, picks, out = [], [], []
+    for i, q in enumerate(qs):
+        pos = (F.col("all__n") - 1).cast("double") * float(q)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        flags += [((first <= lo) & (lo < F.col("cum__n"))).alias(f"_l{i}"),
+                  ((first <= hi) & (hi < F.col("cum__n"))).alias(f"_h{i}"), (pos - lo).alias(f"_f{i}")]
+        picks += [F.max(F.when(F.col(f"_l{i}"), F.col("_v"))).alias(f"_lo{i}"),
+                  F.max(F.when(F.col(f"_h{i}"), F.col("_v"))).alias(f"_hi{i}"), F.max(f"_f{i}").alias(f"_fr{i}")]
+        out.append((F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_fr{i}")).alias(f"q{i}"))
+    return (cum.select(*by, "_v", *flags).groupBy(*by).agg(*picks)
+            .select(*[F.col("_g").getField(k).alias(k) for k in keys], *out))
+
+
+def with_quantiles(stats: DataFrame, df: DataFrame, value: str, levels: dict, by=()) -> DataFrame:
+    """``stats``, one row per group of ``by``, with exact quantiles of ``value``
+    in ``df`` added; ``levels`` maps each new column to its level."""
+    keys, names = list(by), list(levels)
+    found = exact_quantiles(df, value, levels.values(), keys)
+    named = [F.col(f"q{i}").alias(name) for i, name in enumerate(names)]
+    if not keys:
+        row = found.select(F.struct(*named)).scalar()
+        return stats.select("*", *[row.getField(name).alias(name) for name in names])
+    return (stats.withColumn("_g", F.struct(*keys))
+            .join(found.select(F.struct(*keys).alias("_g"), *named), "_g", "left").drop("_g"))
