@@ -109,3 +109,12 @@ def test_null_baseline_is_small_for_one_population(spark):
     ref = spark.createDataFrame(pd.DataFrame({"x": rng.normal(10, 2, 5000), "id": np.arange(5000)}))
     p99 = drift.null_baseline(ref, ["x"], repetitions=10).first()
     assert 0 < p99.null_psi_p99 < 0.05
+
+
+def test_history_keeps_earlier_checks(spark, data_dir, work_dir):
+    from velora.plans.drift import drift_by_period
+
+    first, again = (drift_by_period(spark, f"{data_dir}/sf0.001", history_dir=work_dir + "/history") for _ in range(2))
+    assert first.count() == again.count() > 0
+    history = spark.read.parquet(work_dir + "/history")
+    assert history.count() == 2 * first.count() and history.select("check_id").distinct().count() == 2

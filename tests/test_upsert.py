@@ -1,6 +1,7 @@
 import datetime as dt
 
 from velora.operators.upsert import latest_per_trip, merge_into
+from velora.plans.ingest import upsert_clean_rides
 
 ROWS = "ride_id string, started_at timestamp_ntz, ended_at timestamp_ntz, duration_min double, end_station_id string, source_file string"
 LISTING = "file_path string, modified_at timestamp_ntz"
@@ -27,3 +28,12 @@ def test_merge_is_idempotent_and_order_free(spark):
     backwards = merge_into(f2, f1, listing)
     assert once.collect() == twice.collect() == backwards.collect()
     assert once.first().duration_min == 4.0
+
+
+def test_merging_the_same_trips_again_changes_nothing(spark, data_dir, work_dir):
+    tables = f"{data_dir}/sf0.001"
+    first = upsert_clean_rides(spark, tables)
+    first.write.parquet(f"{work_dir}/table")
+    again = upsert_clean_rides(spark, tables, f"{work_dir}/table")
+    assert first.count() == first.select("ride_id").distinct().count() > 0
+    assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()

@@ -194,10 +194,15 @@ def pearson_raw_and_log(features: DataFrame) -> DataFrame:
 
 
 def with_ranks(df: DataFrame, cols) -> DataFrame:
-    """Append ``<col>_rank`` average ranks; each rank table is joined back on the value."""
+    """Append ``<col>_rank`` average ranks; each rank table is joined back on the value.
+
+    Hours and weekdays have 24 and 7 values, each a large share of all rows:
+    their rank tables are broadcast, so no task gets all rows of one value.
+    """
     out = df
     for c in cols:
-        out = out.join(mid_ranks(df, c, f"{c}_rank"), c, "left")
+        ranks = mid_ranks(df, c, f"{c}_rank")
+        out = out.join(F.broadcast(ranks) if c in ("hour", "weekday") else ranks, c, "left")
     return out
 
 

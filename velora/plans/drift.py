@@ -5,6 +5,7 @@ daily drift history against a fixed reference month."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -112,17 +113,21 @@ def run_drift_check(spark: SparkSession, tables_dir: str, report_dir: str, histo
     return report, int(status if status is not None else 0)
 
 
-def drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drift check with its JSON report and history written under a new run folder."""
-    out = run_dir(spark, "drift-check")
-    report, _ = run_drift_check(spark, tables_dir, f"{out}/report", f"{out}/history")
+def drift_check(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Drift check with its JSON report in a new run folder; its rows are added
+    to the history, by default the one kept in the shared folder."""
+    history = history_dir or f"{shared_dir(spark)}/velora-history/drift-checks"
+    report, _ = run_drift_check(spark, tables_dir, f"{run_dir(spark, 'drift-check')}/report", history)
     return report
 
 
 def drift_by_period(spark: SparkSession, tables_dir: str, reference=REFERENCE_MONTH,
-                    current=CURRENT_MONTH, min_rows: int = MIN_ROWS) -> DataFrame:
+                    current=CURRENT_MONTH, min_rows: int = MIN_ROWS, history_dir: str | None = None) -> DataFrame:
     """Each day of the current month against the fixed reference month, per column.
 
+    The rows are added to the history of such checks, by default the one kept
+    in the shared folder, and returned from there.
+
     PSI and Cramér's V are computed for every day in one grouped plan; a day
     (or the reference) under ``min_rows`` rows gets status 2 and no statistic.
     """
@@ -150,8 +155,12 @@ def drift_by_period(spark: SparkSession, tables_dir: str, reference=REFERENCE_MO
     # One row per (day, column): the per-day window runs over a small table.
     share = F.avg(F.col("_drifted").cast("double")).over(Window.partitionBy("day"))
     status = F.when(~evaluable, F.lit(2)).when(share >= ALERT_SHARE, F.lit(1)).otherwise(F.lit(0))
-    return rows.select(
+    report = rows.select(
         "day", "column", "n_current",
         F.when(evaluable, F.round("_stat", 5)).alias("statistic"),
         F.when(evaluable, F.col("_drifted")).alias("drifted"),
         status.alias("status"))
+    history, check = history_dir or f"{shared_dir(spark)}/velora-history/drift-by-period", uuid.uuid4().hex
+    checked_at = F.lit(dt.datetime.now().replace(microsecond=0).isoformat(sep=" ")).cast("timestamp_ntz")
+    report.select(F.lit(check).alias("check_id"), checked_at.alias("checked_at"), "*").write.mode("append").parquet(history)
+    return spark.read.parquet(history).filter(F.col("check_id") == check).select(*report.columns)

@@ -48,7 +48,7 @@ def start_scoring(spark: SparkSession, tables_dir: str, out_dir: str, model, nam
             out.select(*OUTCOME_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/outcomes/epoch={epoch}")
             (out.filter(F.col("outcome") == "rejected").select(*OUTCOME_COLUMNS)
              .write.mode("overwrite").parquet(f"{out_dir}/rejected/epoch={epoch}"))
-            (out.select(F.xxhash64("batch_id", "received_at").alias("call_id"), "request_id",
+            (out.select(F.xxhash64(F.coalesce("batch_id", "request_id")).alias("call_id"), "request_id",
                         F.col("received_at").alias("ts"), "outcome",
                         F.lit(None).cast("double").alias("latency_s"), F.col("duration_min").alias("predicted_min"),
                         F.when(F.col("outcome") == "ok", F.lit(name)).alias("model_name"), "model_version")
