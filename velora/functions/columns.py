@@ -10,12 +10,6 @@ def as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_missing(c) -> Column:
-    """NULL, or NaN for floating-point input (NaN counts as missing)."""
-    c = as_col(c)
-    return c.isNull() | F.isnan(c)
-
-
 def round_half_even(c, digits: int) -> Column:
     """Round like NumPy: scale, round half to even on the double, scale back.
 

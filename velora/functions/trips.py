@@ -75,7 +75,3 @@ def log_target(duration="duration_min") -> Column:
     """The training target ``log1p(duration)``; null where the duration is -1 or less."""
     d = as_col(duration)
     return F.when(d > -1.0, F.log1p(d))
-
-
-def minutes_from_log(pred) -> Column:
-    return F.expm1(as_col(pred))
