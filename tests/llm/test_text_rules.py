@@ -51,6 +51,17 @@ def test_the_article_is_told_from_the_rest_of_the_page():
     assert main_text(PAGE.replace("OPEN", "<div class=story>").replace("CLOSE", "</div>")) == ARTICLE
 
 
+def test_headline_lead_and_short_sections_stay_with_a_long_article():
+    long = "The ferry leaves at noon, and it returns before the evening tide. " * 6
+    body = f"<div class=body>{f'<p>{long}</p>' * 20}</div>"
+    parts = ["<h1>Tides and times of the harbour</h1>", "<div class=lead><p>Ferries run daily.</p></div>", body, "<div class=box><h2>Bring</h2><ul><li>a coat<li>tea</ul></div>"]
+    expected = "\n\n".join(["Tides and times of the harbour", "Ferries run daily.", *[long.strip()] * 20, "Bring", "a coat", "tea"])
+    menu = "<div class=top><ul><li><a href=/>Home</a><li><a href=/n>News from the harbour</a></ul></div>"
+    for tag in ("article", "main", "div"):
+        assert main_text(f"<body>{menu}<{tag}>{''.join(parts)}</{tag}></body>") == expected
+    assert main_text(f"<main>{parts[0]}<article>{body}</article></main>").startswith("Tides and times of the harbour\n\nThe ferry")
+
+
 def test_odd_pages(spark):
     html = [None, "", "plain text, no tags.", "<p>open <b>tags", "<!-- only a comment", "<script>only script", "<div>" * 3000 + "deep.", "<p>a < b &lt; c</p>"]
     pages = spark.createDataFrame([(i, h, "other") for i, h in enumerate(html)] + [(0, None, "other")], "page_id long, html string, n_chars string")

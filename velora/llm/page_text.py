@@ -1,9 +1,10 @@
 """The main text of web pages, chosen by their tag paths.
 
 Every stretch of text belongs to the path of tags from the root to it. Text length
-and punctuation are added up for each path, smoothed with the paths beside it in
+and punctuation are averaged for each path, smoothed with the paths beside it in
 page order, and fused into one ratio for each path. The paths above a threshold
-name the part of the page that holds the article, whose blocks are then kept.
+name the part of the page that holds the article. It grows to the whole article,
+with its heading and the text around it, and its blocks are then kept.
 """
 
 from __future__ import annotations
@@ -35,22 +36,27 @@ CLOSES = {name: frozenset(group) for group in (("p",), ("li",), ("dt", "dd"), ("
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，！？]")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LISTS = frozenset("li dt dd td th pre".split())
+SENTENCE_END = re.compile(r"""[.!?:…。！？]["'”’»)\]]*$""")
 # Share of the highest ratio that makes a path one of the article's.
 LEAST_RATIO = 0.25
 
 
-def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """Path and text of each block in page order, without parts that are never an article's."""
-    found: list[tuple[tuple[str, ...], str]] = []
+def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
+    """Path and text of each block in page order and whether it has a link, without parts that are never an article's."""
+    found: list[tuple[tuple[str, ...], str, bool]] = []
     stack: list[tuple[str, str, bool]] = []  # tag, its step in paths, is it left out?
     parts: list[str] = []
-    skip, at = "", 0
+    skip, at, linked = "", 0, False
 
     def end_block() -> None:
+        nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            found.append((tuple(step for tag, step, _ in stack if tag not in INLINE), text))
+            found.append((tuple(step for tag, step, _ in stack if tag not in INLINE), text, linked))
+        linked = False
 
     for match in TAG.finditer(html):
         closing, tag = match[1], (match[2] or "").lower()
@@ -67,6 +73,8 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             end_block()
         elif tag == "br":
             parts.append(" ")
+        elif tag == "a" and not closing:
+            linked = True
         if closing:
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
             if depth is not None and (tag not in INLINE or all(x[0] in INLINE for x in stack[depth:])):
@@ -95,28 +103,71 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     return found
 
 
+def kind(path: tuple[str, ...]) -> str:
+    """The tag that a path ends in."""
+    return path[-1].split(".")[0] if path else ""
+
+
+def shared_steps(path: tuple[str, ...], other: tuple[str, ...]) -> int:
+    """Number of steps from the root that two paths have in common."""
+    return next((k for k, (a, b) in enumerate(zip(path, other)) if a != b), min(len(path), len(other)))
+
+
+def whole_article(container: tuple[str, ...], own: list[tuple[tuple[str, ...], str, bool]]) -> tuple[str, ...]:
+    """The container, or the one around it that holds the rest of the article.
+
+    An article or main element is taken whole. Elsewhere the container grows while
+    at least half of what it gains is headings, sentences, and lists without links.
+    If it does not start with a heading, it grows to the main one above it.
+    """
+    near = {path: shared_steps(path, container) for path, _, _ in own}
+    tags, depth = [step.split(".")[0] for step in container], len(container)
+    around = next((x for x in ("article", "main") if x in tags), None)
+    if around:
+        depth = tags.index(around) + 1
+    else:
+        gains = defaultdict(int)
+        for path, text, linked in own:
+            tag = kind(path)
+            prose = tag in HEADINGS or SENTENCE_END.search(text[-9:]) or tag in LISTS and not linked
+            gains[near[path]] += len(text) if prose else -len(text)
+        gained = 0
+        for k in sorted((k for k in gains if k < depth), reverse=True):
+            gained += gains[k]
+            if gained >= 0:
+                depth, gained = k, 0
+    first = next(k for k, (path, _, _) in enumerate(own) if near[path] >= depth)
+    if kind(own[first][0]) not in HEADINGS:
+        main = min((kind(path) for path in near if kind(path) in HEADINGS), default="")
+        if not any(kind(path) == main and near[path] >= depth for path in near):
+            depth = next((near[path] for path, _, _ in reversed(own[:first]) if kind(path) == main), depth)
+    return container[:depth]
+
+
 def main_text(html: str) -> str:
     """The article's blocks, joined by empty lines; the empty text if there are none."""
     own = blocks(html)
     if not own:
         return ""
     length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, text in own:
+    for path, text, _ in own:
         length[path] += len(text)
         marks[path] += len(PUNCTUATION.findall(text))
         count[path] += 1
     order = list(length)
     fused = {path: length[path] / count[path] * (1 + marks[path] / count[path]) for path in order}
     smooth = {path: sum(fused[x] for x in order[max(0, k - 1):k + 2]) / len(order[max(0, k - 1):k + 2]) for k, path in enumerate(order)}
-    ratio = {path: (fused[path] + smooth[path]) / 2 * length[path] ** 0.5 for path in order}
-    chosen = [path for path in order if ratio[path] >= LEAST_RATIO * max(ratio.values())]
+    ratio = {path: (fused[path] + smooth[path]) / 2 for path in order}
+    least = LEAST_RATIO * max(ratio.values())
+    chosen = [path for path in order if ratio[path] >= least]
     common = chosen[0]
     for path in chosen[1:]:
-        common = common[:next((k for k, (a, b) in enumerate(zip(common, path)) if a != b), min(len(common), len(path)))]
+        common = common[:shared_steps(common, path)]
     # A block's own tag is no container of others.
-    while common and common[-1].split(".")[0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "blockquote", "pre", "td", "tr", "table"):
+    while common and kind(common) in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "blockquote", "pre", "td", "tr", "table"):
         common = common[:-1]
-    return "\n\n".join(text for path, text in own if path[:len(common)] == common)
+    common = whole_article(common, own)
+    return "\n\n".join(text for path, text, _ in own if path[:len(common)] == common)
 
 
 def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
