@@ -62,6 +62,17 @@ def test_headline_lead_and_short_sections_stay_with_a_long_article():
     assert main_text(f"<main>{parts[0]}<article>{body}</article></main>").startswith("Tides and times of the harbour\n\nThe ferry")
 
 
+def test_names_of_other_parts_do_not_hide_the_article():
+    story = "<h1>Tides</h1><p>The first ferry leaves at noon, and returns before evening.</p>"
+    expected = "Tides\n\nThe first ferry leaves at noon, and returns before evening."
+    side = "<div class=sidebar><p>Weather, tides, and more.</p></div>"
+    for start, end in (("<div class='layout has-sidebar'><article>", "</article>SIDE</div>"), ("<div class='post no-comments'>", "</div>SIDE"),
+                       ("<div id=social-page><main>", "</main>SIDE</div>"), ("<form>", "SIDE</form>"), ("<div class=header-layout>", "SIDE</div>")):
+        assert main_text(f"<body>{start}{story}{end.replace('SIDE', side)}</body>") == expected
+    cards = "".join(f"<div class=social-card><article>{story}</article></div>" for _ in range(5))
+    assert main_text(f"<body><p>All news.</p>{cards}</body>").count(expected) == 5
+
+
 def test_odd_pages(spark):
     html = [None, "", "plain text, no tags.", "<p>open <b>tags", "<!-- only a comment", "<script>only script", "<div>" * 3000 + "deep.", "<p>a < b &lt; c</p>"]
     pages = spark.createDataFrame([(i, h, "other") for i, h in enumerate(html)] + [(0, None, "other")], "page_id long, html string, n_chars string")

@@ -26,11 +26,13 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title noscript template iframe svg select".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Parts of a page that never belong to its article, by tag and by word in a class, id or role.
-OTHER_TAGS = frozenset("head nav footer aside form button dialog menu".split()) | RAW
+OTHER_TAGS = frozenset("head nav footer aside button dialog menu".split()) | RAW
 OTHER_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# A name that begins with one of these, such as has-sidebar, tells what is around or missing.
+ABOUT_OTHERS = frozenset("has no with without".split())
 # A block of these is closed by the start of another one of its group.
 CLOSES = {name: frozenset(group) for group in (("p",), ("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for name in group}
 ENDS_PARAGRAPH = frozenset(
@@ -46,7 +48,9 @@ LEAST_RATIO = 0.25
 def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
     """Path and text of each block in page order and whether it has a link, without parts that are never an article's."""
     found: list[tuple[tuple[str, ...], str, bool]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, its step in paths, is it left out?
+    places: list[tuple[int, bool]] = []  # for each block: innermost doubtful element, is it in an article or main?
+    doubtful = [0]  # for each element that may be no part of the article: the one around it; 0 is the page
+    stack: list[tuple[str, str, bool, int, bool]] = []  # tag, its step in paths, is it left out?, then as in places
     parts: list[str] = []
     skip, at, linked = "", 0, False
 
@@ -55,7 +59,8 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            found.append((tuple(step for tag, step, _ in stack if tag not in INLINE), text, linked))
+            found.append((tuple(x[1] for x in stack if x[0] not in INLINE), text, linked))
+            places.append(stack[-1][3:] if stack else (0, False))
         linked = False
 
     for match in TAG.finditer(html):
@@ -92,15 +97,50 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
                 break
             if stack[k][0] not in INLINE and stack[k][0] != "p":
                 break
-        names = {w for m in NAMES.finditer(match[3]) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-        article = any(x[0] in ("article", "main") for x in stack)
-        out = bool(stack and stack[-1][2]) or tag in OTHER_TAGS or tag not in ("html", "body", "article", "main") and not names.isdisjoint(OTHER_NAMES) or tag == "header" and not article
-        stack.append((tag, ".".join([tag, *sorted(names - {""})]), out))
+        names, others = set(), False
+        for m in NAMES.finditer(match[3]):
+            for name in (m[1] or m[2] or m[3] or "").lower().split():
+                own = re.split(r"[_-]+", name)
+                names.update(own)
+                others = others or own[0] not in ABOUT_OTHERS and not OTHER_NAMES.isdisjoint(own)
+        _, _, out, part, article = stack[-1] if stack else ("", "", False, 0, False)
+        if tag == "form" or tag not in ("html", "body", "article", "main") and others or tag == "header" and not article:
+            doubtful.append(part)
+            part = len(doubtful) - 1
+        stack.append((tag, ".".join([tag, *sorted(names - {""})]), out or tag in OTHER_TAGS, part, article or tag in ("article", "main")))
     if not skip:
         if not (stack and stack[-1][2]):
             parts.append(html[at:])
         end_block()
-    return found
+    left_out = other_parts(doubtful, [(part, article, len(text)) for (part, article), (_, text, _) in zip(places, found)])
+    return [block for block, (part, _) in zip(found, places) if not left_out[part]]
+
+
+def other_parts(doubtful: list[int], texts: list[tuple[int, bool, int]]) -> list[bool]:
+    """Which doubtful elements are left out: those with at most half of the page's text, and of its articles' text.
+
+    ``texts`` has for each block its innermost doubtful element, whether it is in an
+    article, and its length. If no text of an article were left, the elements with
+    such text stay.
+    """
+    size, in_articles = [0] * len(doubtful), [0] * len(doubtful)
+    for part, article, length in texts:
+        size[part] += length
+        in_articles[part] += length * article
+    for k in range(len(doubtful) - 1, 0, -1):  # an element comes after the one around it
+        size[doubtful[k]] += size[k]
+        in_articles[doubtful[k]] += in_articles[k]
+    small = [k > 0 and 2 * size[k] <= size[0] and 2 * in_articles[k] <= in_articles[0] for k in range(len(doubtful))]
+
+    def with_inner(out: list[bool]) -> list[bool]:
+        for k in range(1, len(out)):
+            out[k] = out[k] or out[doubtful[k]]
+        return out
+
+    left_out = with_inner(small.copy())
+    if in_articles[0] and all(left_out[part] for part, article, _ in texts if article):
+        return with_inner([out and not own for out, own in zip(small, in_articles)])
+    return left_out
 
 
 def kind(path: tuple[str, ...]) -> str:
