@@ -73,6 +73,11 @@ def test_names_of_other_parts_do_not_hide_the_article():
     assert main_text(f"<body><p>All news.</p>{cards}</body>").count(expected) == 5
 
 
+def test_text_after_scripts_is_kept():
+    for script in ("<script>for(i=0;i<n;i++){f()}</script>", "<style>a>b{content:'<c'}</STYLE >", "<script>s='it<b'+\"</p>\"</script\n>", "<svg><svg><text>no</text></svg><text>no</text></svg>", "<svg/>"):
+        assert main_text(f"<p>Before it.</p>{script}<p>After it.</p><script>g()</script><p>The end.</p>") == "Before it.\n\nAfter it.\n\nThe end."
+
+
 def test_odd_pages(spark):
     html = [None, "", "plain text, no tags.", "<p>open <b>tags", "<!-- only a comment", "<script>only script", "<div>" * 3000 + "deep.", "<p>a < b &lt; c</p>"]
     pages = spark.createDataFrame([(i, h, "other") for i, h in enumerate(html)] + [(0, None, "other")], "page_id long, html string, n_chars string")

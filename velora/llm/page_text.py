@@ -23,10 +23,11 @@ from velora.llm.batches import append, slices, strings, texts
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style textarea title noscript template iframe svg select".split())
+# Up to its closing tag, the content of these is text without tags.
+RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in "script style textarea title noscript iframe".split()}
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Parts of a page that never belong to its article, by tag and by word in a class, id or role.
-OTHER_TAGS = frozenset("head nav footer aside button dialog menu".split()) | RAW
+OTHER_TAGS = frozenset("head nav footer aside button dialog menu template svg select".split())
 OTHER_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies "
@@ -52,7 +53,7 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
     doubtful = [0]  # for each element that may be no part of the article: the one around it; 0 is the page
     stack: list[tuple[str, str, bool, int, bool]] = []  # tag, its step in paths, is it left out?, then as in places
     parts: list[str] = []
-    skip, at, linked = "", 0, False
+    at, linked = 0, False
 
     def end_block() -> None:
         nonlocal linked
@@ -63,12 +64,8 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
             places.append(stack[-1][3:] if stack else (0, False))
         linked = False
 
-    for match in TAG.finditer(html):
+    while match := TAG.search(html, at):
         closing, tag = match[1], (match[2] or "").lower()
-        if skip:
-            if closing and tag == skip:
-                skip, at = "", match.end()
-            continue
         if not (stack and stack[-1][2]):
             parts.append(html[at:match.start()])
         at = match.end()
@@ -85,10 +82,11 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
             if depth is not None and (tag not in INLINE or all(x[0] in INLINE for x in stack[depth:])):
                 del stack[depth:]
             continue
-        if tag in RAW:
-            skip = tag
+        if tag in RAW_ENDS:
+            end = RAW_ENDS[tag].search(html, at)
+            at = end.end() if end else len(html)
             continue
-        if tag in VOID:
+        if tag in VOID or tag == "svg" and match[3].endswith("/"):
             continue
         group = CLOSES.get(tag, frozenset()) | ({"p"} if tag in ENDS_PARAGRAPH else frozenset())
         for k in range(len(stack) - 1, -1, -1):
@@ -108,10 +106,9 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
             doubtful.append(part)
             part = len(doubtful) - 1
         stack.append((tag, ".".join([tag, *sorted(names - {""})]), out or tag in OTHER_TAGS, part, article or tag in ("article", "main")))
-    if not skip:
-        if not (stack and stack[-1][2]):
-            parts.append(html[at:])
-        end_block()
+    if not (stack and stack[-1][2]):
+        parts.append(html[at:])
+    end_block()
     left_out = other_parts(doubtful, [(part, article, len(text)) for (part, article), (_, text, _) in zip(places, found)])
     return [block for block, (part, _) in zip(found, places) if not left_out[part]]
 
