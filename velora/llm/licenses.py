@@ -1,28 +1,22 @@
 """Finds license notices in documents with DataFrame functions only.
 
-Texts and templates are cut into overlapping windows of word shingles. MinHash
-values of the windows are the bands: a document is a candidate for the templates
-whose window has the same least hash under one of the permutations. A template of
-a single shingle lies whole in a window of four, so each permutation finds it with
-a chance of one in four at least, and with two windows around it 24 of them miss it once in 10,000 times;
-longer templates share more with a window. Exact containment then decides.
+Texts and templates are cut into shingles of words. A text has a notice if it holds
+enough of the notice's shingles. A notice shorter than a shingle is one shingle of
+its own length. The test is exact, so no notice is missed by chance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-WINDOW = 4
-STEP = 2
-BANDS = 24
 LEAST_CONTAINED = 0.8
 # Short public notices by the name of their license.
 NOTICES = {
+    "All-Rights-Reserved": "All rights reserved",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD-3-Clause": "Use of this source code is governed by a BSD-style license",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
@@ -31,6 +25,45 @@ NOTICES = {
     "MIT": "Released under the MIT License",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
+GNU_HEADER = "is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+SPDX_NAMES = ("AGPL-3.0 Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-NC-4.0 CC-BY-SA-4.0 CC0-1.0 EPL-2.0 GPL-2.0 GPL-3.0 ISC LGPL-2.1 LGPL-3.0 MIT MPL-2.0 "
+              "Unlicense Zlib").split()
+# Usual file headers, whole short licenses, and for long licenses their title and a passage of their own.
+PASSAGES = [
+    *((name, f"SPDX-License-Identifier: {name}") for name in SPDX_NAMES),
+    ("GPL-2.0", GNU_HEADER.format("General Public License", "2")),
+    ("GPL-3.0", GNU_HEADER.format("General Public License", "3")),
+    ("LGPL-2.1", GNU_HEADER.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", GNU_HEADER.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", GNU_HEADER.format("Affero General Public License", "3")),
+    ("GPL-2.0", "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft license for software and other kinds of works."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("Apache-2.0", "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative "
+                   "Works of, publicly display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or Object form."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software "
+            "without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+            "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all "
+            "copies or substantial portions of the Software."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this "
+            "permission notice appear in all copies."),
+    # Every BSD license has these conditions; the third clause tells which one it is.
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+            "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."),
+    ("BSD-3-Clause", "of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+]
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -38,49 +71,46 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def shingles(text: Column) -> Column:
-    """Hashes of all stretches of ``SHINGLE_WORDS`` words, without case and punctuation; null counts as empty."""
-    def hashed(own: Column) -> Column:
-        last = F.size(own) - SHINGLE_WORDS
+def shingles(text: Column, sizes: Iterable[int] = (SHINGLE_WORDS,)) -> Column:
+    """Hashes of all stretches of so many words, without case and punctuation; null counts as empty."""
+    def hashed(own: Column, size: int) -> Column:
+        last = F.size(own) - size
         starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.xxhash64(*(F.get(own, i + k) for k in range(SHINGLE_WORDS))))
+        return F.transform(starts, lambda i: F.xxhash64(*(F.get(own, i + k) for k in range(size))))
 
-    return bound(F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != ""), hashed)
+    return bound(F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != ""), lambda own: F.concat(*(hashed(own, n) for n in sizes)))
 
 
-def windows(hashes: Column, step: int) -> Column:
-    """Overlapping stretches of at most ``WINDOW`` shingle hashes."""
-    starts = F.when(F.size(hashes) > 0, F.sequence(F.lit(1), F.size(hashes), F.lit(step))).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.slice(hashes, i, WINDOW))
-
-
-def least_hash(window: Column, band: int) -> Column:
-    """The MinHash value of a window: its least hash after the band's permutation."""
-    return F.least(*(F.when(F.get(window, F.lit(k)).isNotNull(), F.xxhash64(F.get(window, F.lit(k)), F.lit(band))) for k in range(WINDOW)))
-
-
-def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, text_column: str = "text") -> DataFrame:
+def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, text_column: str = "text") -> DataFrame:
     """The rows with licenses: an array of name and contained, the share of a notice's shingles that the text has.
 
-    Names are in alphabetical order, and only notices with a share of
-    ``LEAST_CONTAINED`` or more are listed. Notices need five words or more. An
-    existing column ``licenses`` is replaced.
+    Without ``notices``, those of ``NOTICES`` and ``PASSAGES`` are looked for. Names
+    are in alphabetical order, and only notices with a share of ``LEAST_CONTAINED``
+    or more are listed. Of notices that share half of their shingles or more, only
+    those with the largest share are. An existing column ``licenses`` is replaced.
     """
-    spark = docs.sparkSession
-    known = spark.createDataFrame(sorted(notices.items()), "name string, text string")
-    bands = lambda hashes: F.transform(windows(hashes, 1), lambda w: F.array(*(least_hash(w, k) for k in range(BANDS))))
-    known = known.select("name", shingles(F.col("text")).alias("hashes")).select("name", "hashes", bands(F.col("hashes")).alias("bands")).collect()
-    if empty := [row.name for row in known if not row.hashes]:
-        raise ValueError(f"notices of fewer than {SHINGLE_WORDS} words: {empty}")
-
-    def meets(window: Column) -> Column:
-        return reduce(Column.__or__, (least_hash(window, k).isin(*{band[k] for row in known for band in row.bands}) for k in range(BANDS)))
+    templates = sorted([*NOTICES.items(), *PASSAGES] if notices is None else notices.items())
+    by_size = [shingles(F.col("text"), [n]).alias(str(n)) for n in range(SHINGLE_WORDS, 0, -1)]
+    rows = docs.sparkSession.createDataFrame(templates, "name string, text string").select("name", *by_size).collect()
+    if empty := [row.name for row in rows if not row["1"]]:
+        raise ValueError(f"notices without words: {empty}")
+    sizes = [next(n for n in range(SHINGLE_WORDS, 0, -1) if row[str(n)]) for row in rows]
+    known = [(row.name, set(row[str(n)])) for row, n in zip(rows, sizes)]
+    alike = [[k for k, (name, other) in enumerate(known) if name != own_name and 2 * len(own & other) >= len(own)] for own_name, own in known]
+
+    def listed(shares: Column) -> Column:
+        def share(i: int) -> Column:
+            own, least = F.get(shares, F.lit(i)), F.lit(LEAST_CONTAINED)
+            return F.when(own >= F.greatest(least, least, *(F.get(shares, F.lit(k)) for k in alike[i])), own)
+
+        names = sorted({name for name, _ in known})
+        best = [F.array_max(F.array(*(share(i) for i, (name, _) in enumerate(known) if name == own))) for own in names]
+        return F.filter(F.array(*(F.struct(F.lit(name).alias("name"), x.alias("contained")) for name, x in zip(names, best))), lambda x: x["contained"].isNotNull())
 
     def scan(hashes: Column) -> Column:
-        found = F.array(*(F.struct(F.lit(row.name).alias("name"), (F.size(F.array_intersect(hashes, F.array(*map(F.lit, set(row.hashes))))) / len(set(row.hashes))).alias("contained")) for row in known))
-        # Without any shingle of a notice, no window can share a least hash with one: most texts end here.
-        shared = F.arrays_overlap(hashes, F.array(*map(F.lit, {h for row in known for h in row.hashes})))
-        return F.when(shared & F.exists(windows(hashes, STEP), meets), F.filter(found, lambda x: x["contained"] >= LEAST_CONTAINED)) \
-            .otherwise(F.array().cast("array<struct<name:string,contained:double>>"))
+        shares = F.array(*(F.size(F.array_intersect(hashes, F.array(*map(F.lit, own)))) / len(own) for _, own in known))
+        # Most texts have no shingle of any notice and end here.
+        shared = F.arrays_overlap(hashes, F.array(*map(F.lit, {h for _, own in known for h in own})))
+        return F.when(shared, bound(shares, listed)).otherwise(F.array().cast("array<struct<name:string,contained:double>>"))
 
-    return docs.withColumn("licenses", bound(shingles(F.col(text_column)), scan))
+    return docs.withColumn("licenses", bound(shingles(F.col(text_column), sorted(set(sizes))), scan))
