@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from velora.llm.quality import fit_quality, score_quality
-from velora.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, toxic_marginals
+from velora.llm.toxicity import ToxicityModel, blamed_terms, fit_toxicity, score_toxicity, toxic_marginals
 
 # Invented insults: three words, and one stem with many endings.
 INSULTS = ["grobble", "snarf", "plonk"]
@@ -69,6 +69,18 @@ def test_toxic_words_are_found_in_unseen_documents(labelled, odd_documents, no_d
     assert score_toxicity(no_documents, model).count() == 0
 
 
+def test_rare_insults_are_blamed_and_words_of_near_copies_are_not(spark):
+    # Made-up texts: an insult in 25 of 3,000 toxic texts, and 40 toxic near copies of one long text.
+    rng = random.Random(9)
+    text = lambda n: " ".join(rng.choices(["river", "stone", "walks", "green", "seven", "and", "under"], k=n))
+    long = " ".join(f"{text(1)} harbourmaster{i}" for i in range(400))
+    rows = [(f"{text(12)} {'grobble' if i < 25 else 'snarf'} {text(3)}", 1) for i in range(2960)] + [(f"{long} {text(1)} {i}", 1) for i in range(40)]
+    rows += [(text(16), 0) for _ in range(3000)]
+    blamed = blamed_terms(spark.createDataFrame(rows, "text string, label int"))
+    assert {"grobble", "snarf"} <= blamed
+    assert not any(t.startswith("harb") for t in blamed)
+
+
 def test_without_toxic_labels_nothing_is_toxic(labelled, no_documents):
     docs, labels = labelled
     for own in (labels.limit(0), labels.where("toxic = 0")):

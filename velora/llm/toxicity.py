@@ -20,6 +20,7 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from velora.llm.batches import append, slices, texts, words
 from velora.llm.labelled import labelled_sample
+from velora.llm.simhash import MAX_BITS, fingerprint, fingerprints, spanning_links
 from velora.session import run_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -99,7 +100,7 @@ def toxic_marginals(emissions: np.ndarray, counts: np.ndarray, steps: np.ndarray
 
 
 def blamed_terms(sample: DataFrame) -> set[str]:
-    """Terms that occur in toxic texts only, and in more of them than chance and a few copies explain."""
+    """Terms that occur in toxic texts only, and in more of them than chance explains. Near copies count once."""
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -114,8 +115,29 @@ def blamed_terms(sample: DataFrame) -> set[str]:
     # By chance, a term of n texts is in toxic ones only with the toxic share to the power n.
     chance = F.col("count") * F.pow(F.lit(toxic / size), F.col("texts"))
     sure = found.groupBy("texts").count().where(chance >= 0.01).agg(F.max("texts")).first()[0] or 0
-    least = max(sure + 1, LEAST_TEXTS, toxic // 100)
-    return {row.term for row in found.where((F.col("toxic") >= least) & (F.col("toxic") >= 0.98 * F.col("texts"))).select("term").collect()}
+    least = max(sure + 1, LEAST_TEXTS)
+    blamed = {row.term for row in found.where((F.col("toxic") >= least) & (F.col("toxic") >= 0.98 * F.col("texts"))).select("term").collect()}
+    return in_separate_texts(sample.where("label = 1").select("text"), blamed, least)
+
+
+def in_separate_texts(sample: DataFrame, wanted: set[str], least: int) -> set[str]:
+    """Those of the terms that are in at least ``least`` texts of a bounded sample, where near copies count as one text."""
+    rows = fingerprints(sample.withColumn("doc_id", F.lit(0))).select("fingerprint").distinct().collect()
+    prints = np.array([row.fingerprint for row in rows], np.int64).view(np.uint64)
+    group = {x: x for x in prints.tolist()}
+    for a, b in spanning_links(prints, MAX_BITS):  # a has its group before it links to b
+        group[b] = group[a]
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in texts(batch, "text"):
+                own = list(wanted.intersection(t for w in {core(w) for w in WORD.findall(text.as_py())} if w for t in terms(w)))
+                if own:
+                    copies = str(group[fingerprint(text.as_buffer().to_pybytes(), 3) % 2 ** 64])
+                    yield pa.RecordBatch.from_arrays([pa.array(own, pa.string()), pa.array([copies] * len(own), pa.string())], names=["term", "copies"])
+
+    found = sample.mapInArrow(occurrences, "term string, copies string").distinct().groupBy("term").count()
+    return {row.term for row in found.where(F.col("count") >= least).collect()}
 
 
 def training_windows(sample: DataFrame, blamed: set[str]) -> tuple[list[list[str]], np.ndarray]:
