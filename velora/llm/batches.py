@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField
 
 # Text handled at once inside a task; a longer document is handled alone.
 SLICE_BYTES = 4 << 20
@@ -58,3 +60,9 @@ def append(batch: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.Record
     arrays = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
     arrays |= {name: x if isinstance(x, pa.Array) else pa.array(x) for name, x in columns.items()}
     return pa.RecordBatch.from_arrays(list(arrays.values()), names=list(arrays))
+
+
+def other_fields(docs: DataFrame, *added: str) -> list[StructField]:
+    """The fields of ``docs`` apart from those named like an added column; like Spark, names are compared without case."""
+    names = {name.lower() for name in added}
+    return [field for field in docs.schema if field.name.lower() not in names]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velora.llm.exact_copies import group_copies
+from velora.llm.language import fit_language, name_languages
 from velora.llm.licenses import find_notices
 from velora.llm.line_rules import clean_lines
 from velora.llm.packing import pack_documents
@@ -98,3 +99,12 @@ def sentence_piece_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = encode_pieces(spark.read.parquet(f"{tables_dir}/documents.parquet"), path)
     return decode_pieces(encoded, path).select("doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"), F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name the language of every document, learned from documents outside a held-out quarter."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    held_out = id_class(4) == 2
+    model = fit_language(docs, ~held_out)
+    return name_languages(docs.select("doc_id", "text"), model) \
+        .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", F.col("similarity").alias("score"), "within_reach")
