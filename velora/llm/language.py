@@ -88,8 +88,8 @@ def labelled_texts(docs: DataFrame, usable: Column | None, texts_per_language: i
     if usable is not None:
         known = known.where(usable)
     share = F.least(F.lit(1.0), 1.2 * texts_per_language / F.col("count"))
-    # One row for each language; Spark broadcasts them if they are few.
-    drawn = known.withColumn("draw", F.xxhash64("text")).join(known.groupBy("lang").count(), "lang") \
+    # One row for each language, of which the model itself keeps far more; so texts are drawn before any of them is shuffled.
+    drawn = known.withColumn("draw", F.xxhash64("text")).join(F.broadcast(known.groupBy("lang").count()), "lang") \
         .where((F.pmod("draw", F.lit(1 << 30)) < share * (1 << 30)) & F.col("text").rlike(r"\p{L}")) \
         .select("lang", "draw", "text").distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
