@@ -1,10 +1,13 @@
 import math
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from velora.functions.distributions import ks_exact_survival
 from velora.operators import drift
+from velora.operators.halves import compare_halves, half_counts
 
 
 def sides(spark, ref, cur, col="x"):
@@ -104,11 +107,52 @@ def test_not_evaluable_below_minimum_rows(spark):
     assert len(r) == 1 and r[0].status == 2 and r[0].column is None
 
 
-def test_null_baseline_is_small_for_one_population(spark):
-    rng = np.random.default_rng(2)
-    ref = spark.createDataFrame(pd.DataFrame({"x": rng.normal(10, 2, 5000), "id": np.arange(5000)}))
-    p99 = drift.null_baseline(ref, ["x"], repetitions=10).first()
-    assert 0 < p99.null_psi_p99 < 0.05
+def test_exact_ks_p_values_equal_a_count_over_all_orders():
+    for n, m in ((1, 1), (2, 2), (3, 5), (6, 4), (1, 7)):
+        gaps = []
+        for chosen in combinations(range(n + m), n):
+            first, most = 0, 0
+            for i in range(n + m):
+                first += i in chosen
+                most = max(most, abs(first * m - (i + 1 - first) * n))
+            gaps.append(most)
+        for steps in range(n * m + 2):
+            assert math.isclose(ks_exact_survival(steps, n, m), np.mean([g >= steps for g in gaps]), abs_tol=1e-12)
+    assert math.isclose(ks_exact_survival(4, 2, 2), 1 / 3)
+    # The chance that all of one side come first, in either order.
+    assert math.isclose(ks_exact_survival(1200, 40, 30), 2 / math.comb(70, 30), rel_tol=1e-9)
+
+
+def test_ks_by_group_is_exact_only_for_small_groups(spark):
+    rows = [(None, side, "x", float(v)) for side, v in (("reference", 1), ("reference", 2), ("current", 3), ("current", 4))]
+    rows += [("big", side, "x", float(v)) for side in ("reference", "current") for v in range(12)] + [("one side", "current", "x", 1.0)]
+    found = {r.place: r for r in drift.grouped_kolmogorov_smirnov(
+        spark.createDataFrame(rows, "place string, side string, column string, value double"), ["place"], exact_rows=10).collect()}
+    assert set(found) == {None, "big"}
+    assert (found[None].ks, found[None].method) == (1.0, "exact") and math.isclose(found[None].p_value, 1 / 3)
+    assert (found["big"].ks, found["big"].method, found["big"].p_value) == (0.0, "limit", 1.0)
+
+
+def test_random_halves_are_equal_and_do_not_depend_on_storage(spark):
+    # 301 distinct rows, one of them 50 times, and a column with a single value.
+    rows = [(i, float(i % 90) ** 1.5, 7.0 if i == 3 else None) for i in range(301)] + [(5, 5.0 ** 1.5, None)] * 49
+    frame = spark.createDataFrame(rows, "id long, x double, y double")
+    counts = half_counts(drift.numeric_long(frame.withColumn("key", F.xxhash64("id")), ["x"], keep=["key"]), 4, 42).toPandas()
+    assert counts["n"].sum() == 350 and (counts[["h1", "h2", "h3", "h4"]].sum() == 175).all()
+    found = drift.null_distribution(frame, ["x", "y"], repetitions=4).toPandas().sort_values("repetition")
+    again = drift.null_distribution(frame.repartition(7, "x").select("id", "x", "y"), ["x", "y"], repetitions=4).toPandas().sort_values("repetition")
+    assert found["column"].tolist() == ["x"] * 4 and (found["n_half"] == 175).all()
+    assert np.allclose(found["psi"], again["psi"]) and found["psi"].nunique() == 4
+    assert np.allclose(found["psi_p50"], found["psi"].median()) and np.allclose(found["ks_p99"], found["ks"].quantile(0.99))
+    sample = drift.numeric_long(frame.withColumn("key", F.xxhash64("id")), ["x"], keep=["key"])
+    figures = {r.repetition: r for r in compare_halves(sample, 4, 42, 10, 1e-6).collect()}
+    for r in range(1, 5):  # the figures follow from the halves
+        own = counts.sort_values("value")
+        first, second = (np.repeat(own["value"], k) for k in (own[f"h{r}"], own["n"] - own[f"h{r}"]))
+        edges = np.quantile(first, np.arange(1, 10) / 10)
+        p, q = (np.maximum(np.bincount(np.searchsorted(edges, x, side="right"), minlength=10) / 175, 1e-6) for x in (first, second))
+        gap = max(abs((first <= v).mean() - (second <= v).mean()) for v in own["value"])
+        assert math.isclose(figures[r].psi, np.sum((q - p) * np.log(q / p)), abs_tol=1e-9) and math.isclose(figures[r].ks, gap, abs_tol=1e-9)
 
 
 def test_history_keeps_earlier_checks(spark, data_dir, work_dir):

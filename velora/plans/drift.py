@@ -70,6 +70,18 @@ def drift_ks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift.kolmogorov_smirnov(long).select("column", "ks", "p_value")
 
 
+def drift_ks_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KS test of distance and duration for each start station, exact where a station has few trips."""
+    long = drift.numeric_long(drift_sides(spark, tables_dir), DRIFT_NUMERIC, keep=["start_station_id", "side"])
+    return drift.grouped_kolmogorov_smirnov(long, ["start_station_id"])
+
+
+def drift_null_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PSI and KS between random halves of the train side, with the PSI threshold they lead to."""
+    sides = drift_sides(spark, tables_dir)
+    return drift.null_distribution(sides.filter(F.col("side") == drift.REFERENCE).drop("side"), DRIFT_NUMERIC)
+
+
 def drift_cramers_v(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cramér's V and chi-square p-value of side against each categorical input."""
     sides = drift_sides(spark, tables_dir)
