@@ -1,5 +1,11 @@
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from helpers import ride, rides_df
+from velora.operators.models import PREDICTION
 from velora.plans.cleaning import clean_rides
-from velora.streaming import cleaning, monitoring
+from velora.streaming import cleaning, monitoring, scoring
 from velora.operators import monitoring as batch_monitoring
 from velora.sources.tables import read_table
 
@@ -39,3 +45,61 @@ def test_a_table_of_several_files_is_read_whole(spark, work_dir):
         .option("checkpointLocation", f"{work_dir}/state").trigger(availableNow=True).start(f"{work_dir}/out")
     query.awaitTermination()
     assert spark.read.parquet(f"{work_dir}/out").count() == 500
+
+
+class FixedMinutes:
+    """A model that predicts the same for every trip."""
+
+    def transform(self, trips):
+        return trips.withColumn(PREDICTION, F.lit(2.0))
+
+
+def test_a_call_spread_over_files_is_judged_whole_also_after_a_restart(spark, work_dir):
+    body = ('{"started_at": "2026-08-01T10:00:00", "start_lat": 40.72, "start_lng": -74.04, "end_lat": 40.73, "end_lng": -74.03, '
+            '"member_casual": "member", "rideable_type": "classic_bike"}')
+    at = lambda minute: dt.datetime(2026, 8, 1, 10, minute)
+    # 1,200 requests in one call are too many; half of them are in each file. Call "bad" has its only fault in the second one.
+    files = [[(f"r{i}", "large", at(5), body) for i in range(600)] + [("one", "early", at(0), body), ("b1", "bad", at(4), body)],
+             [(f"s{i}", "large", at(6), body) for i in range(600)] + [("b2", "bad", at(6), "{}"), ("two", "late", at(50), body)]]
+    schema = "request_id string, batch_id string, received_at timestamp_ntz, body string"
+    scorer = scoring.Scorer(spark, f"{work_dir}/out", FixedMinutes(), "durations", "3", wait="3 minutes")
+    for rows in files:  # the stream stops in between, and all waiting calls are judged for the time being
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{work_dir}/ride_requests.parquet")
+        scorer.start(work_dir).awaitTermination()
+        scorer.finish()
+    outcomes = {r.request_id: (r.outcome, r.errors == []) for r in scorer.outcomes().collect()}
+    assert scorer.outcomes().count() == len(outcomes) == 1204
+    assert {outcomes[f"{k}{i}"] for k in "rs" for i in range(600)} == {("rejected", True)}
+    assert outcomes["one"] == outcomes["two"] == ("ok", True)
+    assert outcomes["b1"] == ("rejected", True) and outcomes["b2"] == ("rejected", False)
+    assert spark.read.parquet(f"{work_dir}/out/prediction_log").count() == 1204
+    assert spark.read.parquet(f"{work_dir}/out/rejected").count() == 1202
+
+
+def test_a_call_with_two_times_in_a_window_has_one_latency(spark, work_dir):
+    at = lambda second: dt.datetime(2026, 8, 1, 10, 1, second)
+    rows = [(1, "a", at(0), "ok", 0.2, 5.0, "m", "1"), (1, "b", at(30), "ok", 0.2, 6.0, "m", "1"), (2, "c", at(9), "ok", 3.0, 7.0, "m", "1")]
+    log = spark.createDataFrame(rows, "call_id long, request_id string, ts timestamp_ntz, outcome string, latency_s double, predicted_min double, "
+                                      "model_name string, model_version string")
+    log.write.parquet(f"{work_dir}/prediction_log.parquet")
+    for q in monitoring.start_monitoring(spark, work_dir, f"{work_dir}/out"):
+        q.awaitTermination()
+    (stream,) = monitoring.monitoring_report(spark, f"{work_dir}/out").collect()
+    (batch,) = batch_monitoring.window_report(batch_monitoring.window_summary(log)).collect()
+    assert stream == batch
+
+
+def test_contract_per_delivery_does_not_depend_on_how_rows_arrive(spark, work_dir):
+    trips = [ride(f"A{i}", minutes=4.0 + i % 3, source="a") for i in range(9)] + [ride(f"B{i}", minutes=0.5, source="b") for i in range(3)] + [ride("A1", source="b")]
+    reports = []
+    for name, parts in (("one", 1), ("many", 5)):
+        rides_df(spark, trips).repartition(parts).write.parquet(f"{work_dir}/{name}/rides.parquet")
+        for _ in range(2):  # the restart finds nothing new
+            cleaning.start_contract(spark, f"{work_dir}/{name}", f"{work_dir}/{name}/out", files_per_trigger=1).awaitTermination()
+        reports.append({(r.source_file, r.rule, r.column): (r.observed, r.passed) for r in cleaning.contract_report(spark, f"{work_dir}/{name}/out").collect()})
+    assert reports[0] == reports[1] and len(reports[0]) == 2 * 17 + 4
+    report = reports[0]
+    assert report["a", "all", "*"] == (0.0, True)
+    assert report["b", "range", "duration_min"] == (3.0, False) and report["b", "all", "*"] == (1.0, False)
+    assert report[None, "unique", "ride_id"] == (1.0, False) and report[None, "min_rows", "*"] == (13.0, False)
+    assert report[None, "median_band", "duration_min"] == (5.0, True) and report[None, "all", "*"] == (2.0, False)

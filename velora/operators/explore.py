@@ -20,6 +20,7 @@ from velora.operators.profiling import by_dimensions
 from velora.operators.cleaning import CLEAN_RIDES_SQL
 from velora.operators.features import FEATURES_SQL
 from velora.operators.quantiles import approx_percentiles
+from velora.preset import BIKE_LABELS, USER_LABELS, WEEKDAY_LABELS
 
 BIKE_TYPES = ("classic_bike", "electric_bike", "docked_bike")
 
@@ -134,6 +135,28 @@ def box_stats(clean: DataFrame, keys=("member_casual", "rideable_type")) -> Data
     return with_quantiles(counts, clean, "duration_min", {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}, keys)
 
 
+def chart_tables(features: DataFrame) -> DataFrame:
+    """Trips and median duration for each bar of the report's charts, with its label.
+
+    ``(chart, series, label, position, n, median_min)`` for the charts hour,
+    weekday, and user_bike. Codes without a label form one group, so that every
+    chart accounts for all trips.
+    """
+    def labelled(column: str, labels: dict) -> Column:
+        pairs = [F.lit(x) for pair in labels.items() for x in pair]
+        return F.try_element_at(F.create_map(*pairs), F.col(column))
+
+    users, text = F.array(*[F.lit(x) for x in USER_LABELS]), F.lit(None).cast("string")
+    user = F.when(F.col("member_casual").isin(*USER_LABELS), F.array_position(users, F.col("member_casual")) - 1)
+    bars = F.array(*[F.struct(F.lit(chart).alias("chart"), series.alias("series"), label.alias("label"), position.cast("int").alias("position")) for chart, series, label, position in (
+        ("hour", text, F.col("hour").cast("string"), F.col("hour")),
+        ("weekday", text, F.get(F.array(*[F.lit(x) for x in WEEKDAY_LABELS]), F.col("weekday")), F.col("weekday")),
+        ("user_bike", labelled("rideable_type", BIKE_LABELS), labelled("member_casual", USER_LABELS), user))])
+    long, keys = features.select("duration_min", F.inline(bars)), ["chart", "series", "label", "position"]
+    counts = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return with_quantiles(counts, long, "duration_min", {"median_min": 0.5}, keys)
+
+
 def speed_by_type(features: DataFrame) -> DataFrame:
     df = features.filter((F.col("distance_km") > 0) & (F.col("duration_min") > 0)).withColumn("speed_kmh", speed_kmh())
     counts = df.groupBy("rideable_type").agg(F.count(F.lit(1)).alias("n"))
@@ -416,3 +439,15 @@ SELECT bin::INT AS bin, (e0.edge + e1.edge) / 2 AS midpoint, count(*)::BIGINT AS
        quantile_cont(duration_min, 0.5) AS median
 FROM b JOIN e e0 ON e0.i = b.bin JOIN e e1 ON e1.i = b.bin + 1
 WHERE bin >= 0 GROUP BY bin, e0.edge, e1.edge HAVING count(*) >= 30"""
+
+EDA_CHART_TABLES_SQL = "WITH " + FEATURES_SQL + """
+, bars AS (
+  SELECT 'hour' AS chart, CAST(NULL AS VARCHAR) AS series, CAST(hour AS VARCHAR) AS label, hour AS position, duration_min FROM features
+  UNION ALL
+  SELECT 'weekday', NULL, ['lun', 'mar', 'mié', 'jue', 'vie', 'sáb', 'dom'][weekday + 1], weekday, duration_min FROM features
+  UNION ALL
+  SELECT 'user_bike', CASE rideable_type WHEN 'classic_bike' THEN 'clásica' WHEN 'electric_bike' THEN 'eléctrica' END,
+         CASE member_casual WHEN 'member' THEN 'miembro' WHEN 'casual' THEN 'casual' END,
+         CASE member_casual WHEN 'member' THEN 0 WHEN 'casual' THEN 1 END, duration_min FROM features)
+SELECT chart, series, label, position, count(*) AS n, quantile_cont(duration_min, 0.5) AS median_min
+FROM bars GROUP BY ALL"""

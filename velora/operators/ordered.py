@@ -133,9 +133,10 @@ def temporal_split(df: DataFrame, test_share: float = 0.2,
     return labelled.withColumn("cut_time", cut)
 
 
-def exact_quantiles(df: DataFrame, value: str, qs, by=()) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, qs, by=(), weight: str | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics,
-    one row per group of ``by`` with columns ``q0, q1, ...`` for ``qs``.
+    one row per group of ``by`` with columns ``q0, q1, ...`` for ``qs``. A row
+    stands for as many values as its ``weight`` says, for one without it.
 
     Rows are counted per distinct value, running totals of those counts are
     taken over value ranges (no task holds a whole group), and the distinct
@@ -147,8 +148,9 @@ def exact_quantiles(df: DataFrame, value: str, qs, by=()) -> DataFrame:
     # A struct is never NULL itself, so groups with NULL keys join like any other.
     group = [F.struct(*keys).alias("_g")] if keys else []
     by = ["_g"] if keys else []
-    vals = df.select(*group, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    rows = F.col(weight) if weight else F.lit(1)
+    vals = df.select(*group, F.col(value).cast("double").alias("_v"), rows.alias("_w")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    counts = vals.groupBy(*by, "_v").agg(F.sum("_w").alias("_n"))
     cum = running_totals(counts, "_v", ["_n"], by=by)
     first = F.col("cum__n") - F.col("_n")
     # The target values are picked inside the aggregation (no filter), which

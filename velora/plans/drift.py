@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from velora.session import run_dir, shared_dir
 
 SPLIT_COLUMNS = ("ride_id", "started_at", "ended_at", "side", "cut_time")
 REFERENCE_MONTH = (dt.date(2026, 6, 1), dt.date(2026, 6, 30))
+MONTHLY_SCHEMA = ("month string, reference_month string, n_reference bigint, n_current bigint, "
+                  + ", ".join(f"{c} double" for c in (*(f"psi_{c}" for c in DRIFT_NUMERIC), *(f"v_{c}" for c in DRIFT_CATEGORICAL)))
+                  + ", p_flagged array<string>, drifted array<string>, drifted_share double, status int")
 CURRENT_MONTH = (dt.date(2026, 7, 1), dt.date(2026, 7, 31))
 
 
@@ -133,6 +137,54 @@ def drift_check(spark: SparkSession, tables_dir: str, history_dir: str | None =
     return report
 
 
+def compare_sides(sides: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
+    """One row for two labelled samples of trips with features: sizes, PSI and
+    Cramér's V of every column, columns that p-values flag, columns that drift,
+    their share, and the status (2 with under ``min_rows`` rows on a side)."""
+    sizes = sides.agg(*[F.count_if(F.col("side") == side).alias(f"n_{side}") for side in (drift.REFERENCE, drift.CURRENT)])
+    names = [*[f"psi_{c}" for c in DRIFT_NUMERIC], *[f"v_{c}" for c in DRIFT_CATEGORICAL]]
+    first = sizes.first()
+    if min(first) < min_rows:
+        return sizes.select("*", *[F.lit(None).cast("double").alias(n) for n in names], *[F.lit(None).cast("array<string>").alias(n) for n in ("p_flagged", "drifted")],
+                            F.lit(None).cast("double").alias("drifted_share"), F.lit(2).alias("status"))
+    verdicts = drift.numeric_verdicts(sides, DRIFT_NUMERIC).select(F.concat(F.lit("psi_"), "column").alias("name"), "column", F.col("psi").alias("value"), "p_flag", "drifted") \
+        .unionByName(drift.categorical_verdicts(sides, DRIFT_CATEGORICAL).select(F.concat(F.lit("v_"), "column").alias("name"), "column", F.col("v").alias("value"), "p_flag", "drifted"))
+    listed = lambda flag: F.array_sort(F.collect_list(F.when(F.col(flag), F.col("column"))))
+    share = F.count_if("drifted") / len(names)
+    return verdicts.agg(*[F.max(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in names], listed("p_flag").alias("p_flagged"), listed("drifted").alias("drifted"),
+                        F.round(share, 3).alias("drifted_share"), F.when(share >= ALERT_SHARE, 1).otherwise(0).alias("status")) \
+        .select(F.lit(first[0]).cast("bigint").alias("n_reference"), F.lit(first[1]).cast("bigint").alias("n_current"), "*")
+
+
+def compare_trips(reference: DataFrame, current: DataFrame, report_dir: str, history_dir: str, **names: str) -> DataFrame:
+    """Drift check between any two tables of trips with features.
+
+    ``names`` are text columns that say what is compared. The one row of the
+    result is written as JSON to ``report_dir`` and added to the history.
+    """
+    sides = reference.withColumn("side", F.lit(drift.REFERENCE)).unionByName(current.withColumn("side", F.lit(drift.CURRENT)))
+    row = compare_sides(sides).select(*[F.lit(v).alias(k) for k, v in names.items()], "*").checkpoint()
+    row.coalesce(1).write.mode("overwrite").json(report_dir)
+    checked_at = F.lit(dt.datetime.now().replace(microsecond=0).isoformat(sep=" ")).cast("timestamp_ntz")
+    row.select(checked_at.alias("checked_at"), "*").write.mode("append").parquet(history_dir)
+    return row
+
+
+def monthly_drift_check(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Each delivered month of trips against the latest month before it, one row per month.
+
+    The month is the folder that a trip's file was delivered in. Every check is
+    written as JSON and added to the history, by default the one in the shared folder.
+    """
+    shared_dir(spark)
+    trips = feature_rides(spark, tables_dir).withColumn("month", F.regexp_extract("source_file", r"(?:^|/)(\d{4}-\d{2})/", 1)).checkpoint()
+    months = [r.month for r in trips.where("month <> ''").select("month").distinct().orderBy("month").collect()]
+    out, history = run_dir(spark, "monthly-drift"), history_dir or f"{shared_dir(spark)}/velora-history/monthly-drift"
+    checks = [compare_trips(trips.where(F.col("month") == before), trips.where(F.col("month") == month), f"{out}/{month}", history, month=month, reference_month=before)
+              for before, month in zip(months, months[1:])]
+    return reduce(DataFrame.unionByName, checks) if checks else spark.createDataFrame([], MONTHLY_SCHEMA)
+
+
 def drift_by_period(spark: SparkSession, tables_dir: str, reference=REFERENCE_MONTH,
                     current=CURRENT_MONTH, min_rows: int = MIN_ROWS, history_dir: str | None = None) -> DataFrame:
     """Each day of the current month against the fixed reference month, per column.

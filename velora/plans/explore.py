@@ -48,6 +48,11 @@ def eda_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.box_stats(clean_rides(spark, tables_dir))
 
 
+def eda_chart_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numbers behind the report's charts by hour, weekday, and user and bike type, with their display labels."""
+    return explore.chart_tables(feature_rides(spark, tables_dir))
+
+
 def eda_speed_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median speed by bike type (a diagnostic, never a model input)."""
     return explore.speed_by_type(feature_rides(spark, tables_dir))

@@ -83,3 +83,8 @@ MONITOR_WINDOW = "5 minutes"
 MONITOR_WINDOW_SECONDS = 300
 MONITOR_LATENESS = "6 hours"
 ERROR_RATE_FLOOR = 0.0001
+
+# Display labels of the exploration report, which is in Spanish: days from Monday on, user types and bike types.
+WEEKDAY_LABELS = ("lun", "mar", "mié", "jue", "vie", "sáb", "dom")
+USER_LABELS = {"member": "miembro", "casual": "casual"}
+BIKE_LABELS = {"classic_bike": "clásica", "electric_bike": "eléctrica"}
