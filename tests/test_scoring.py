@@ -4,8 +4,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import many_rides, rides_df
 from velora.operators import models
-from velora.plans import scoring, streams
+from velora.plans import flow, scoring, streams
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +46,29 @@ def test_saved_boosted_champion_predicts_the_same(spark, data_dir, work_dir, mon
     tables = f"{data_dir}/sf0.001"
     first, again = (scoring.batch_scoring(spark, tables, work_dir) for _ in range(2))
     assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
+
+
+def test_new_trips_under_the_same_path_train_the_champion_again(spark, baseline_tables, work_dir):
+    for name in ("ride_requests", "model_runs", "model_versions"):
+        spark.read.parquet(f"{baseline_tables}/{name}.parquet").write.parquet(f"{work_dir}/{name}.parquet")
+    minutes = []
+    for length in (5.0, 20.0):
+        rides_df(spark, many_rides(50, minutes=length)).write.mode("overwrite").parquet(f"{work_dir}/rides.parquet")
+        minutes.append(scoring.batch_scoring(spark, work_dir, f"{work_dir}/models").first().duration_min)
+    assert minutes == [5.0, 20.0]
+
+
+def test_an_unchanged_flow_is_not_run_again(spark, baseline_tables, work_dir, monkeypatch):
+    runs = []
+
+    def run(spark, tables_dir, folder):
+        runs.append(folder)
+        return spark.createDataFrame([(len(runs), *[None] * 9)], flow.SUMMARY_SCHEMA)
+
+    monkeypatch.setattr(flow, "run_flow", run)
+    for name in ("rides", "ride_files", "ingest_manifest"):
+        spark.range(3).write.parquet(f"{work_dir}/{name}.parquet")
+    call = lambda: flow.training_flow(spark, work_dir, f"{work_dir}/results").first().n_raw
+    assert (call(), call()) == (1, 1)
+    spark.range(1).write.mode("append").parquet(f"{work_dir}/rides.parquet")
+    assert (call(), call(), len(runs)) == (2, 2, 2)

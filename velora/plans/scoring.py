@@ -14,7 +14,7 @@ from velora.operators.runs import champion_runs
 from velora.operators.scoring import score_requests
 from velora.plans.models import holdout
 from velora.session import shared_dir
-from velora.sources.tables import read_table
+from velora.sources.tables import read_table, table_fingerprint
 
 SAVED_SCHEMA = "run_id string, trips string, path string"
 
@@ -45,16 +45,17 @@ def trial_from_params(family: str, params: dict) -> models.Trial:
 def champion_model(spark: SparkSession, tables_dir: str, models_dir: str | None = None):
     """The champion's model with its name and version.
 
-    The first call for a champion run and trip table fits its configuration on
-    the train side and saves it under ``models_dir`` (by default in the shared
+    The first call for a champion run and the trips as they are now fits its
+    configuration on the train side and saves it under ``models_dir`` (by default in the shared
     folder); later calls load it. A model is listed as saved only after all of
     it is written, so a run stopped in between leaves nothing half-read.
     """
     name, version, run_id, family, params = champion_config(spark, tables_dir)
+    trips = table_fingerprint(spark, tables_dir, "rides")
     folder = models_dir or f"{shared_dir(spark)}/velora-models"
     spark.createDataFrame([], SAVED_SCHEMA).write.mode("ignore").parquet(f"{folder}/saved")
     saved = spark.read.schema(SAVED_SCHEMA).parquet(f"{folder}/saved")
-    found = saved.filter((F.col("run_id") == run_id) & (F.col("trips") == tables_dir)).first()
+    found = saved.filter((F.col("run_id") == run_id) & (F.col("trips") == trips)).first()
     if found:
         load = models.BoostedModel.load if family == models.BOOSTING else lambda _, path: PipelineModel.load(path)
         return load(spark, found["path"]), name, version
@@ -64,7 +65,7 @@ def champion_model(spark: SparkSession, tables_dir: str, models_dir: str | None
         model.save(spark, path)
     else:
         model.save(path)
-    spark.createDataFrame([(run_id, tables_dir, path)], SAVED_SCHEMA).write.mode("append").parquet(f"{folder}/saved")
+    spark.createDataFrame([(run_id, trips, path)], SAVED_SCHEMA).write.mode("append").parquet(f"{folder}/saved")
     return model, name, version
 
 

@@ -16,6 +16,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def table_fingerprint(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A text that changes when a file of the table is added, removed or rewritten; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(tables_dir, name))
+    row = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def nan_as_null(df: DataFrame) -> DataFrame:
     """Turn NaN into NULL in every floating-point column.
 
