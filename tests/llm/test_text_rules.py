@@ -85,3 +85,33 @@ def test_odd_pages(spark):
     assert [r.text for r in rows] == ["", "", "", "plain text, no tags.", "open tags", "", "", "deep.", "a < b < c"]
     assert all(r.n_chars == len(r.text) for r in rows)
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_other_parts_are_left_out_however_long_they_are():
+    story = "<h1>Tides</h1><p>The first ferry leaves at noon and returns before evening.</p>"
+    text = "Tides\n\nThe first ferry leaves at noon and returns before evening."
+    comments = "<p>I took this ferry last year, and it was late again, as always.</p>" * 30
+    for page in (f"<article>{story}</article><section id=comments>{comments}</section>",
+                 f"<div class=story>{story}</div><div class='comments'>{comments}</div>",
+                 f"<div class=story>{story}</div><div class=comments><article class=comment>{comments}</article></div>",
+                 f"<main>{story}<div class=comments-area>{comments}</div></main>",
+                 f"<div class=sidebar>{comments}</div><article>{story}</article>",
+                 f"<div class=cookie-notice>{comments}</div><div>{story}</div>",
+                 f"<form><div class=story>{story}</div><div id=comments>{comments}</div></form>",
+                 f"<div class=banner-layout><main>{story}</main></div><div class=promo>{comments}</div>"):
+        assert main_text(f"<html><body>{page}</body></html>") == text
+
+
+def test_omitted_tags_and_stray_quotes():
+    story = "<article><h1>Tides</h1><p class=\"x\"\">The ferry of <img alt=Tom's> Tom leaves at noon, isn't it?<p title='a > b'>It returns.</article>"
+    text = "Tides\n\nThe ferry of Tom leaves at noon, isn't it?\n\nIt returns."
+    for page in (f"<html><head><title>x</title><body>{story}", f"<head><meta charset=utf-8><title>x</title>{story}", f"<title>x</title>{story}"):
+        assert main_text(page) == text
+
+
+def test_columns_that_differ_only_in_case_are_replaced(spark):
+    pages = spark.createDataFrame([("<p>The ferry leaves at noon.</p>", 1, 2)], "html string, Text int, N_CHARS int")
+    (row,) = extract_text(pages).collect()
+    assert row.asDict() == {"text": "The ferry leaves at noon.", "n_chars": 25}
+    (row,) = clean_lines(spark.createDataFrame([("The ferry leaves at noon.", 1)], "text string, Kept int")).select("kept").collect()
+    assert row.kept is False

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
-from velora.llm.batches import append, slices, strings, texts, words
+from velora.llm.batches import append, other_fields, slices, strings, texts, words
 
 SYMBOL = re.compile(r"[#*$%&|<>]")
 SEPARATOR = re.compile(r"(?:^|\s)[|»›>•·/]+(?=\s|$)")
@@ -80,7 +80,7 @@ def clean_lines(docs: DataFrame, text_column: str = "text", least_words: int = 2
     clean_text. A null text has no words. Existing columns of these names are replaced.
     """
     added = _parse_datatype_string(f"clean_text string, {FIGURES}, base_failed boolean, kept boolean")
-    rest = [f for f in docs.schema if f.name not in added.fieldNames()]
+    rest = other_fields(docs, *added.fieldNames())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text_column):

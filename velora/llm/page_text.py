@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from velora.llm.batches import append, slices, strings, texts
+from velora.llm.batches import append, other_fields, slices, strings, texts
 
-TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
+# A quote opens a value only behind an equals sign.
+TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')|=)*+)>""", re.DOTALL)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Up to its closing tag, the content of these is text without tags.
@@ -32,6 +33,10 @@ OTHER_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related replies "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# An element with one of these as a whole name holds what readers wrote, even if it is an article element.
+READERS = frozenset("comment comments replies".split())
+# Any other element ends the head of the page, whose closing tag may be missing.
+HEAD_TAGS = frozenset("html head base link meta noscript script style template title".split())
 # A name that begins with one of these, such as has-sidebar, tells what is around or missing.
 ABOUT_OTHERS = frozenset("has no with without".split())
 # A block of these is closed by the start of another one of its group.
@@ -50,7 +55,7 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
     """Path and text of each block in page order and whether it has a link, without parts that are never an article's."""
     found: list[tuple[tuple[str, ...], str, bool]] = []
     places: list[tuple[int, bool]] = []  # for each block: innermost doubtful element, is it in an article or main?
-    doubtful = [0]  # for each element that may be no part of the article: the one around it; 0 is the page
+    doubtful = [(0, "")]  # for each element that may be no part of the article: the one around it, and its step; 0 is the page
     stack: list[tuple[str, str, bool, int, bool]] = []  # tag, its step in paths, is it left out?, then as in places
     parts: list[str] = []
     at, linked = 0, False
@@ -88,6 +93,8 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
             continue
         if tag in VOID or tag == "svg" and match[3].endswith("/"):
             continue
+        if tag not in HEAD_TAGS and any(x[0] == "head" for x in stack[:2]):
+            del stack[next(k for k, x in enumerate(stack) if x[0] == "head"):]
         group = CLOSES.get(tag, frozenset()) | ({"p"} if tag in ENDS_PARAGRAPH else frozenset())
         for k in range(len(stack) - 1, -1, -1):
             if stack[k][0] in group:
@@ -95,49 +102,49 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
                 break
             if stack[k][0] not in INLINE and stack[k][0] != "p":
                 break
-        names, others = set(), False
+        names, others, readers = set(), False, False
         for m in NAMES.finditer(match[3]):
             for name in (m[1] or m[2] or m[3] or "").lower().split():
                 own = re.split(r"[_-]+", name)
+                readers = readers or name in READERS
                 names.update(own)
                 others = others or own[0] not in ABOUT_OTHERS and not OTHER_NAMES.isdisjoint(own)
+        step = ".".join([tag, *sorted(names - {""})])
         _, _, out, part, article = stack[-1] if stack else ("", "", False, 0, False)
         if tag == "form" or tag not in ("html", "body", "article", "main") and others or tag == "header" and not article:
-            doubtful.append(part)
+            doubtful.append((part, step))
             part = len(doubtful) - 1
-        stack.append((tag, ".".join([tag, *sorted(names - {""})]), out or tag in OTHER_TAGS, part, article or tag in ("article", "main")))
+        stack.append((tag, step, out or tag in OTHER_TAGS or readers and tag not in ("html", "body"), part, article or tag in ("article", "main")))
     if not (stack and stack[-1][2]):
         parts.append(html[at:])
     end_block()
-    left_out = other_parts(doubtful, [(part, article, len(text)) for (part, article), (_, text, _) in zip(places, found)])
+    left_out = other_parts(doubtful, [(*place, text) for place, (_, text, _) in zip(places, found)])
     return [block for block, (part, _) in zip(found, places) if not left_out[part]]
 
 
-def other_parts(doubtful: list[int], texts: list[tuple[int, bool, int]]) -> list[bool]:
-    """Which doubtful elements are left out: those with at most half of the page's text, and of its articles' text.
+def other_parts(doubtful: list[tuple[int, str]], texts: list[tuple[int, bool, str]]) -> list[bool]:
+    """Which doubtful elements are left out: all but those around the article itself.
 
     ``texts`` has for each block its innermost doubtful element, whether it is in an
-    article, and its length. If no text of an article were left, the elements with
-    such text stay.
+    article or main element, and the text. The article is where sentences of such an
+    element are, or any text of one, or sentences elsewhere, or else any text. Elements around
+    it are entered one by one, the one with most of its text first, until some of it is kept;
+    so are elements beside it with the same tag and names, as in a list of articles.
     """
-    size, in_articles = [0] * len(doubtful), [0] * len(doubtful)
-    for part, article, length in texts:
+    def is_sentence(text: str) -> bool:
+        return bool(SENTENCE_END.search(text[-9:])) and text.count(" ") > 2
+
+    choices = (lambda article, text: article and is_sentence(text), lambda article, text: article, lambda article, text: is_sentence(text), lambda article, text: True)
+    wanted = next((own for choice in choices if (own := [(part, len(text)) for part, article, text in texts if choice(article, text)])), [])
+    size, entered = [0] * len(doubtful), {0}
+    for part, length in wanted:
         size[part] += length
-        in_articles[part] += length * article
     for k in range(len(doubtful) - 1, 0, -1):  # an element comes after the one around it
-        size[doubtful[k]] += size[k]
-        in_articles[doubtful[k]] += in_articles[k]
-    small = [k > 0 and 2 * size[k] <= size[0] and 2 * in_articles[k] <= in_articles[0] for k in range(len(doubtful))]
-
-    def with_inner(out: list[bool]) -> list[bool]:
-        for k in range(1, len(out)):
-            out[k] = out[k] or out[doubtful[k]]
-        return out
-
-    left_out = with_inner(small.copy())
-    if in_articles[0] and all(left_out[part] for part, article, _ in texts if article):
-        return with_inner([out and not own for out, own in zip(small, in_articles)])
-    return left_out
+        size[doubtful[k][0]] += size[k]
+    while wanted and entered.isdisjoint(part for part, _ in wanted):
+        best = max((k for k in range(1, len(doubtful)) if k not in entered and doubtful[k][0] in entered), key=size.__getitem__)
+        entered.update(k for k in range(1, len(doubtful)) if doubtful[k] == doubtful[best])
+    return [k not in entered for k in range(len(doubtful))]
 
 
 def kind(path: tuple[str, ...]) -> str:
@@ -214,7 +221,7 @@ def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     space. A null or empty page has the empty text. Existing columns of these
     names are replaced.
     """
-    kept = [f for f in pages.schema if f.name not in ("text", "n_chars", html_column)]
+    kept = other_fields(pages, "text", "n_chars", html_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, html_column):

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from velora.llm.batches import append, slices, strings, texts, words
+from velora.llm.batches import append, other_fields, slices, strings, texts, words
 from velora.llm.labelled import labelled_sample
 from velora.session import run_dir
 
@@ -132,7 +132,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
 
     Texts that are null, empty or without words get the score of zero statistics.
     """
-    kept = [f for f in docs.schema if f.name != "quality"]
+    kept = other_fields(docs, "quality")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text_column):

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
-from velora.llm.batches import append, slices, texts, words
+from velora.llm.batches import append, other_fields, slices, texts, words
 from velora.llm.labelled import labelled_sample
 from velora.llm.simhash import MAX_BITS, fingerprint, fingerprints, spanning_links
 from velora.session import run_dir
@@ -208,7 +208,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     Spans give code-point offsets and the marginal of each word that is more
     likely toxic than not. Existing columns of these names are replaced.
     """
-    kept = [f for f in docs.schema if f.name not in ("toxicity", "toxic_spans")]
+    kept = other_fields(docs, "toxicity", "toxic_spans")
     schema = StructType([*kept, *_parse_datatype_string(f"toxicity double, toxic_spans {SPANS}")])
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 
