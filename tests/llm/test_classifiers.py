@@ -81,6 +81,16 @@ def test_rare_insults_are_blamed_and_words_of_near_copies_are_not(spark):
     assert not any(t.startswith("harb") for t in blamed)
 
 
+def test_an_insult_is_blamed_although_clean_texts_have_it_too(spark):
+    # Made-up texts: the insult is in 40 toxic texts and 2 clean ones, "harbour" in as many of both.
+    rng = random.Random(10)
+    text = lambda n: " ".join(rng.choices(["river", "stone", "walks", "green", "seven", "and", "under"], k=n))
+    rows = [(f"{text(12)} {'grobble' if i < 40 else 'snarf'} {text(3)}", 1) for i in range(800)]
+    rows += [(f"{text(14)} {'grobble' if i < 2 else ''}", 0) for i in range(800)] + [(f"{text(9)} harbour {text(i % 7)}", i % 2) for i in range(80)]
+    blamed = blamed_terms(spark.createDataFrame(rows, "text string, label int"))
+    assert {"grobble", "snarf"} <= blamed and "harbour" not in blamed
+
+
 def test_without_toxic_labels_nothing_is_toxic(labelled, no_documents):
     docs, labels = labelled
     for own in (labels.limit(0), labels.where("toxic = 0")):

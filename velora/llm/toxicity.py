@@ -1,8 +1,8 @@
 """Toxic spans in documents, tagged by a linear-chain conditional random field.
 
 Documents are labelled as a whole, so the words to blame are found first: terms
-(words and word beginnings) that occur in toxic documents only, and too often for
-chance. They label the tokens on which the field is fitted. Its features are the
+(words and word beginnings) that occur hardly anywhere but in toxic documents, and too
+often for chance. They label the tokens on which the field is fitted. Its features are the
 word and its beginnings, which carry over to unseen endings.
 """
 
@@ -27,6 +27,8 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 EDGES = re.compile(r"^\W+|\W+$")
 PREFIXES = (4, 5, 6)
 LEAST_TEXTS = 3
+# Share of a word's texts that have to be toxic.
+LEAST_SHARE = 0.9
 WINDOW = 17
 SPANS = "array<struct<start:int,end:int,score:double>>"
 
@@ -100,7 +102,7 @@ def toxic_marginals(emissions: np.ndarray, counts: np.ndarray, steps: np.ndarray
 
 
 def blamed_terms(sample: DataFrame) -> set[str]:
-    """Terms that occur in toxic texts only, and in more of them than chance explains. Near copies count once."""
+    """Terms that occur hardly anywhere but in toxic texts, and in more of them than chance explains. Near copies count once."""
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -116,7 +118,11 @@ def blamed_terms(sample: DataFrame) -> set[str]:
     chance = F.col("count") * F.pow(F.lit(toxic / size), F.col("texts"))
     sure = found.groupBy("texts").count().where(chance >= 0.01).agg(F.max("texts")).first()[0] or 0
     least = max(sure + 1, LEAST_TEXTS)
-    blamed = {row.term for row in found.where((F.col("toxic") >= least) & (F.col("toxic") >= 0.98 * F.col("texts"))).select("term").collect()}
+    # A whole word may also be quoted, or its text wrongly labelled, now and then: chance must still not explain its share.
+    share, expected = F.col("toxic") / F.col("texts"), toxic / size
+    surprise = F.col("texts") * (share * F.log(share / expected) + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - expected))).otherwise(0))
+    quoted = ~F.col("term").endswith("*") & (share >= LEAST_SHARE) & (surprise > float(np.log(100 * found.count() + 1)))
+    blamed = {row.term for row in found.where((F.col("toxic") >= least) & ((share >= 0.98) | quoted)).select("term").collect()}
     return in_separate_texts(sample.where("label = 1").select("text"), blamed, least)
 
 
