@@ -27,8 +27,8 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 EDGES = re.compile(r"^\W+|\W+$")
 PREFIXES = (4, 5, 6)
 LEAST_TEXTS = 3
-# Share of a word's texts that have to be toxic.
-LEAST_SHARE = 0.9
+# A word that clean texts have too is blamed only from this many toxic texts and this toxic share on.
+QUOTED_TEXTS, QUOTED_SHARE = 40, 0.9
 WINDOW = 17
 SPANS = "array<struct<start:int,end:int,score:double>>"
 
@@ -114,20 +114,19 @@ def blamed_terms(sample: DataFrame) -> set[str]:
         return set()
     found = sample.select("text", "label").mapInArrow(occurrences, "term string, label int").groupBy("term") \
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
-    # By chance, a term of n texts is in toxic ones only with the toxic share to the power n.
-    chance = F.col("count") * F.pow(F.lit(toxic / size), F.col("texts"))
-    sure = found.groupBy("texts").count().where(chance >= 0.01).agg(F.max("texts")).first()[0] or 0
+    # By chance, a term of n texts is in toxic ones only with the toxic share to the power n. One row for each n.
+    terms_of = {row.texts: row["count"] for row in found.groupBy("texts").count().collect()}
+    sure = max((n for n, count in terms_of.items() if count * (toxic / size) ** n >= 0.01), default=0)
     least = max(sure + 1, LEAST_TEXTS)
-    # A whole word may also be quoted, or its text wrongly labelled, now and then: chance must still not explain its share.
-    share, expected = F.col("toxic") / F.col("texts"), toxic / size
-    surprise = F.col("texts") * (share * F.log(share / expected) + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - expected))).otherwise(0))
-    quoted = ~F.col("term").endswith("*") & (share >= LEAST_SHARE) & (surprise > float(np.log(100 * found.count() + 1)))
-    blamed = {row.term for row in found.where((F.col("toxic") >= least) & ((share >= 0.98) | quoted)).select("term").collect()}
-    return in_separate_texts(sample.where("label = 1").select("text"), blamed, least)
+    # A frequent word may also be quoted, or its text wrongly labelled, now and then.
+    share = F.col("toxic") / F.col("texts")
+    quoted = ~F.col("term").endswith("*") & (F.col("toxic") >= max(QUOTED_TEXTS, least)) & (share >= QUOTED_SHARE)
+    rows = found.where((F.col("toxic") >= least) & ((share >= 0.98) | quoted)).select("term", (share >= 0.98).alias("only")).collect()
+    return in_separate_texts(sample.where("label = 1").select("text"), {row.term: least if row.only else max(QUOTED_TEXTS, least) for row in rows})
 
 
-def in_separate_texts(sample: DataFrame, wanted: set[str], least: int) -> set[str]:
-    """Those of the terms that are in at least ``least`` texts of a bounded sample, where near copies count as one text."""
+def in_separate_texts(sample: DataFrame, wanted: dict[str, int]) -> set[str]:
+    """Those of the terms that are in at least the given number of texts of a bounded sample, where near copies count as one text."""
     rows = fingerprints(sample.withColumn("doc_id", F.lit(0))).select("fingerprint").distinct().collect()
     prints = np.array([row.fingerprint for row in rows], np.int64).view(np.uint64)
     group = {x: x for x in prints.tolist()}
@@ -137,13 +136,13 @@ def in_separate_texts(sample: DataFrame, wanted: set[str], least: int) -> set[st
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in texts(batch, "text"):
-                own = list(wanted.intersection(t for w in {core(w) for w in WORD.findall(text.as_py())} if w for t in terms(w)))
+                own = list(wanted.keys() & {t for w in {core(w) for w in WORD.findall(text.as_py())} if w for t in terms(w)})
                 if own:
                     copies = str(group[fingerprint(text.as_buffer().to_pybytes(), 3) % 2 ** 64])
                     yield pa.RecordBatch.from_arrays([pa.array(own, pa.string()), pa.array([copies] * len(own), pa.string())], names=["term", "copies"])
 
     found = sample.mapInArrow(occurrences, "term string, copies string").distinct().groupBy("term").count()
-    return {row.term for row in found.where(F.col("count") >= least).collect()}
+    return {row.term for row in found.collect() if row["count"] >= wanted[row.term]}
 
 
 def training_windows(sample: DataFrame, blamed: set[str]) -> tuple[list[list[str]], np.ndarray]:
