@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velora.operators.cleaning import clean_funnel, clean_trips
 from velora.operators.features import FEATURE_OUTPUT_COLUMNS, add_features
+from velora.operators.stations import catalogue
 from velora.sources.tables import read_rides
 
 CLEAN_OUTPUT_COLUMNS = (
@@ -33,3 +34,8 @@ def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows removed by each cleaning rule and duration summaries before and after."""
     return clean_funnel(read_rides(spark, tables_dir))
+
+
+def station_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stations of all trips, with their spellings, position and period of use."""
+    return catalogue(read_rides(spark, tables_dir))
