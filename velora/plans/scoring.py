@@ -42,31 +42,42 @@ def trial_from_params(family: str, params: dict) -> models.Trial:
     return models.Trial(0, models.BASELINE, {"strategy": "median"})
 
 
-def champion_model(spark: SparkSession, tables_dir: str, models_dir: str | None = None):
-    """The champion's model with its name and version.
+def saved_or_fitted(spark: SparkSession, folder: str, key: str, trips: str, family: str, fit):
+    """The model saved under ``key`` for the trips as they are now, or a newly fitted one.
 
-    The first call for a champion run and the trips as they are now fits its
-    configuration on the train side and saves it under ``models_dir`` (by default in the shared
-    folder); later calls load it. A model is listed as saved only after all of
-    it is written, so a run stopped in between leaves nothing half-read.
+    A new model is listed as saved only after all of it is written, so a run
+    stopped in between leaves nothing half-read.
     """
-    name, version, run_id, family, params = champion_config(spark, tables_dir)
-    trips = table_fingerprint(spark, tables_dir, "rides")
-    folder = models_dir or f"{shared_dir(spark)}/velora-models"
     spark.createDataFrame([], SAVED_SCHEMA).write.mode("ignore").parquet(f"{folder}/saved")
     saved = spark.read.schema(SAVED_SCHEMA).parquet(f"{folder}/saved")
-    found = saved.filter((F.col("run_id") == run_id) & (F.col("trips") == trips)).first()
+    found = saved.filter((F.col("run_id") == key) & (F.col("trips") == trips)).first()
     if found:
         load = models.BoostedModel.load if family == models.BOOSTING else lambda _, path: PipelineModel.load(path)
-        return load(spark, found["path"]), name, version
-    _, model, _ = models.run_grid(holdout(spark, tables_dir), [trial_from_params(family, params)], parallelism=1)[0]
+        return load(spark, found["path"])
+    model = fit()
     path = f"{folder}/{uuid.uuid4().hex}"
     if family == models.BOOSTING:
         model.save(spark, path)
     else:
         model.save(path)
-    spark.createDataFrame([(run_id, trips, path)], SAVED_SCHEMA).write.mode("append").parquet(f"{folder}/saved")
-    return model, name, version
+    spark.createDataFrame([(key, trips, path)], SAVED_SCHEMA).write.mode("append").parquet(f"{folder}/saved")
+    return model
+
+
+def champion_model(spark: SparkSession, tables_dir: str, models_dir: str | None = None):
+    """The champion's model with its name and version.
+
+    The first call for a champion run and the trips as they are now fits its
+    configuration on the train side and saves it under ``models_dir`` (by
+    default in the shared folder); later calls load it.
+    """
+    name, version, run_id, family, params = champion_config(spark, tables_dir)
+    folder = models_dir or f"{shared_dir(spark)}/velora-models"
+
+    def fit():
+        return models.run_grid(holdout(spark, tables_dir), [trial_from_params(family, params)], parallelism=1)[0][1]
+
+    return saved_or_fitted(spark, folder, run_id, table_fingerprint(spark, tables_dir, "rides"), family, fit), name, version
 
 
 def batch_scoring(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
