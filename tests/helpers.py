@@ -1,6 +1,7 @@
 """Builders of small trip rows for tests."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import types as T
 
@@ -48,3 +49,8 @@ def many_rides(n, seed=0, minutes=None):
                         started=START + dt.timedelta(minutes=7 * i), start_lat=40.71 + 0.002 * (k % 11), start_lng=-74.05,
                         end_lat=40.71 + 0.002 * (k % 11 + hop), end_lng=-74.05 + 0.001 * hop))
     return out
+
+
+# A made-up request body that is valid.
+GOOD_REQUEST = json.dumps({"started_at": "2026-08-03T11:58:00", "start_lat": 40.71, "start_lng": -74.03, "end_lat": 40.73, "end_lng": -74.05,
+                           "member_casual": "member", "rideable_type": "classic_bike"})

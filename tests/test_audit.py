@@ -1,14 +1,12 @@
 import datetime as dt
-import json
 
+from helpers import GOOD_REQUEST
 from velora.operators.audit import audit_requests
 
 NOON = dt.datetime(2026, 8, 3, 12)
-# Made-up request bodies, calls and log rows for the test.
-GOOD = json.dumps({"started_at": "2026-08-03T11:58:00", "start_lat": 40.71, "start_lng": -74.03, "end_lat": 40.73, "end_lng": -74.05,
-                   "member_casual": "member", "rideable_type": "classic_bike"})
-REQUESTS = [("lost", "a", GOOD), ("fine", "a", GOOD), ("fine", "a", GOOD), ("refused", "a", GOOD), ("failed", "a", GOOD), ("two answers", "a", GOOD),
-            ("null answer", "a", GOOD), ("two versions", "a", GOOD), ("neighbour", "b", GOOD), ("broken", "b", "{}"), ("resent", "b", GOOD), ("resent", "a", GOOD)]
+# Made-up calls and log rows for the test.
+REQUESTS = [("lost", "a", GOOD_REQUEST), ("fine", "a", GOOD_REQUEST), ("fine", "a", GOOD_REQUEST), ("refused", "a", GOOD_REQUEST), ("failed", "a", GOOD_REQUEST), ("two answers", "a", GOOD_REQUEST),
+            ("null answer", "a", GOOD_REQUEST), ("two versions", "a", GOOD_REQUEST), ("neighbour", "b", GOOD_REQUEST), ("broken", "b", "{}"), ("resent", "b", GOOD_REQUEST), ("resent", "a", GOOD_REQUEST)]
 LOG = [("fine", "ok", 5.0, "1"), ("fine", "ok", 5.0, "1"), ("refused", "rejected", None, None), ("failed", "error", None, "1"), ("failed", "rejected", None, None),
        ("two answers", "ok", 5.0, "1"), ("two answers", "ok", 6.0, "1"), ("null answer", "ok", None, "1"), ("null answer", "ok", 6.0, "1"),
        ("two versions", "ok", 5.0, "1"), ("two versions", "ok", 6.0, "2"), ("neighbour", "ok", 5.0, "1"), ("broken", "rejected", None, None),
