@@ -71,3 +71,13 @@ def test_duration_and_calendar_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (r[0], r[1], r[2]) == (120.0, 1, 6)
+
+
+def test_distance_bins_work_out_their_edges_once(spark):
+    from velora.operators.explore import log_distance_bins
+    rows = [(0.01 * i, float(i % 7)) for i in range(1, 1001)]
+    out = log_distance_bins(spark.createDataFrame(rows, "distance_km double, duration_min double"))
+    assert "POWER" not in out._jdf.queryExecution().analyzed().toString().upper()
+    edges = [0.05 * (10.0 / 0.05) ** (i / 24) for i in range(24)] + [10.0]
+    sizes = {b: sum(edges[b] < km <= edges[b + 1] for km, _ in rows) for b in range(24)}
+    assert {r.bin: r.n for r in out.collect()} == {b: n for b, n in sizes.items() if n >= 30}
