@@ -74,3 +74,12 @@ def test_exact_quantiles_need_no_cartesian_product(spark):
         assert out.first()[0] == 49.5
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_range_holds_fewer_values_the_more_weights_they_have(spark):
+    from velora.operators.ordered import VALUES_PER_RANGE, values_per_range, with_range
+    assert values_per_range(1) == VALUES_PER_RANGE
+    assert values_per_range(31) * (2 * 31 + 6) <= VALUES_PER_RANGE * 8
+    edges = [float(e) for e in range(0, 2000, 2)]
+    df = spark.createDataFrame([(-1.0,), (0.0,), (1.5,), (2.0,), (1998.0,), (5000.0,)], "v double")
+    assert [int(r._range) for r in with_range(df, "v", edges).orderBy("v").collect()] == [0, 1, 1, 2, 1000, 1000]
