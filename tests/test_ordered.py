@@ -83,3 +83,20 @@ def test_a_range_holds_fewer_values_the_more_weights_they_have(spark):
     edges = [float(e) for e in range(0, 2000, 2)]
     df = spark.createDataFrame([(-1.0,), (0.0,), (1.5,), (2.0,), (1998.0,), (5000.0,)], "v double")
     assert [int(r._range) for r in with_range(df, "v", edges).orderBy("v").collect()] == [0, 1, 1, 2, 1000, 1000]
+
+
+def test_exact_quantiles_order_only_the_ranges_that_hold_them(spark, monkeypatch):
+    import numpy as np
+    from velora.operators import ordered
+    sorted_rows, totals = [], ordered.running_totals
+    monkeypatch.setattr(ordered, "SORTED_AT_ONCE", 100)
+    monkeypatch.setattr(ordered, "running_totals", lambda df, value, *args, **kw: sorted_rows.append(df.count()) or totals(df, value, *args, **kw))
+    monkeypatch.setattr(ordered, "QUANTILE_RANGES", 20)
+    rnd = random.Random(5)
+    rows = [(g, rnd.choice([3.0, rnd.random() * 10]), rnd.randint(1, 3)) for g in ("a", None) for _ in range(2000)] + [("b", 4.0, 1)]
+    df = spark.createDataFrame(rows, "g string, x double, w long")
+    qs = (0.0, 0.1, 0.5, 0.999, 1.0)
+    for r in ordered.exact_quantiles(df, "x", qs, by=["g"], weight="w").collect():
+        values = [x for g, x, w in rows if g == r.g for _ in range(w)]
+        assert np.allclose([r[f"q{i}"] for i in range(len(qs))], np.quantile(values, qs))
+    assert max(sorted_rows) <= 3 * 20
