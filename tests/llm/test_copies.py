@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from velora.llm.components import connected_components
 from velora.llm.exact_copies import drop_copies, group_copies
-from velora.llm.simhash import drop_near_copies, fingerprint, group_near_copies, link_fingerprints, meeting_keys, spanning_links
+from velora.llm.simhash import drop_near_copies, fingerprint, group_near_copies, link_fingerprints, meeting_keys, piece_hashes, simhashes, spanning_links
 
 
 def lowered(text):
@@ -87,6 +87,17 @@ def brute_components(values, most):
     return [find(i) for i in range(len(values))]
 
 
+def test_texts_are_hashed_together_as_one_by_one():
+    # Made-up pieces of every length up to 70 bytes, among them bytes above 127.
+    text = bytes((7 * i * i + 3 * i) % 256 for i in range(4000))
+    starts, lengths = np.arange(0, 3500, 7), np.arange(500) % 70 + 1
+    assert piece_hashes(text, starts, lengths).tolist() == [xxhash.xxh64_intdigest(text[s:s + n], 42) for s, n in zip(starts, lengths)]
+    contents = ["One  two\tthree four", "", "\n \x0b", "Über den Dächern " * 300, "x", "a b", "y" * 90 + " z w"]
+    together = simhashes([x.encode() for x in contents], 3)
+    assert [x % (1 << 64) for x in together.tolist()] == [plain_fingerprint(x) for x in contents]
+    assert len(simhashes([], 3)) == 0
+
+
 def test_fingerprints_three_bits_apart_always_share_a_key():
     rng = random.Random(2)
     first = np.array([rng.getrandbits(64) for _ in range(3000)], np.uint64)

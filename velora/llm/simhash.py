@@ -21,38 +21,86 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velora.llm.batches import texts
+from velora.llm.batches import slices, texts
 from velora.llm.components import connected_components
 from velora.session import run_dir
 
 HASH_SEED = 42
+# The constants of XXH64.
+PRIMES = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64)
 # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1 generates the [23, 12, 7] Golay code.
 GOLAY_POLYNOMIAL = 0b101011100011
 MAX_BITS = 3
 
 
+def rotated(x: np.ndarray, bits: int) -> np.ndarray:
+    return x << np.uint64(bits) | x >> np.uint64(64 - bits)
+
+
+def short_hashes(ahead: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """XXH64 of pieces of one length below 32 bytes; ``ahead`` has the eight bytes that begin at each place of the text."""
+    h = np.full(len(starts), np.uint64((HASH_SEED + int(PRIMES[4]) + length) % (1 << 64)))
+    done = length // 8 * 8
+    for k in range(0, done, 8):
+        h ^= rotated(ahead[starts + k] * PRIMES[1], 31) * PRIMES[0]
+        h = rotated(h, 27) * PRIMES[0] + PRIMES[3]
+    if length & 4:
+        h ^= (ahead[starts + done] & np.uint64(0xFFFFFFFF)) * PRIMES[0]
+        h = rotated(h, 23) * PRIMES[1] + PRIMES[2]
+        done += 4
+    for k in range(done, length):
+        h ^= (ahead[starts + k] & np.uint64(0xFF)) * PRIMES[4]
+        h = rotated(h, 11) * PRIMES[0]
+    h = (h ^ h >> np.uint64(33)) * PRIMES[1]
+    h = (h ^ h >> np.uint64(29)) * PRIMES[2]
+    return h ^ h >> np.uint64(32)
+
+
+def piece_hashes(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """XXH64 of pieces of a text. Short pieces, nearly all shingles, are hashed together by length, long ones one by one."""
+    hashes, capped = np.empty(len(starts), "<u8"), np.minimum(lengths, 32).astype(np.uint8)
+    order = np.argsort(capped, kind="stable")
+    cuts = np.cumsum(np.bincount(capped, minlength=33))
+    ahead = np.ndarray(len(text), "<u8", text + bytes(8), strides=(1,))
+    for length in range(1, 32):
+        own = order[cuts[length - 1]:cuts[length]]
+        if len(own):
+            hashes[own] = short_hashes(ahead, starts[own], length)
+    own = order[cuts[31]:]
+    hashes[own] = [xxhash.xxh64_intdigest(text[s:s + n], HASH_SEED) for s, n in zip(starts[own].tolist(), lengths[own].tolist())]
+    return hashes
+
+
+def simhashes(contents: list[bytes], shingle_words: int) -> np.ndarray:
+    """SimHash of each text in UTF-8: A-Z lower-cased, shingles of words, XXH64 of each."""
+    split = [x.lower().split() for x in contents]
+    n_words = np.fromiter(map(len, split), np.int64, len(split))
+    text = b"".join(b" ".join(words) + b" " for words in split if words)
+    ends = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" "))
+    width = np.minimum(shingle_words, n_words)
+    n = np.where(n_words > 0, n_words - width + 1, 0)
+    edges = np.concatenate([[0], np.cumsum(n)])
+    # The number of each shingle's first word among the words of all texts.
+    first = np.arange(edges[-1]) + np.repeat(np.cumsum(n_words) - n_words - edges[:-1], n)
+    starts = np.concatenate([[0], ends + 1])[first]
+    hashes = piece_hashes(text, starts, ends[first + np.repeat(width, n) - 1] - starts).view(np.uint8).reshape(-1, 8)
+    counts = np.zeros((len(split), 64), np.int64)
+    for i, (begin, end) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())):
+        for at in range(begin, end, 255):  # so many ones fit into a byte
+            counts[i] += np.unpackbits(hashes[at:min(at + 255, end)], axis=1, bitorder="little").sum(axis=0, dtype=np.uint8)
+    return np.packbits(counts * 2 > n[:, None], axis=1, bitorder="little").view("<i8").ravel()
+
+
 def fingerprint(text: bytes, shingle_words: int) -> int:
-    """SimHash of a text in UTF-8: A-Z lower-cased, shingles of words, XXH64 of each."""
-    words = text.lower().split()
-    if not words:
-        return 0
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    width = min(shingle_words, len(words))
-    hashed = xxhash.xxh64_intdigest
-    hashes = np.array([hashed(joined[s:e], HASH_SEED) for s, e in zip(starts[:len(words) - width + 1].tolist(), ends[width - 1:].tolist())], "<u8")
-    bits = np.zeros(64, np.int64)
-    for at in range(0, len(hashes), 1 << 16):
-        bits += np.unpackbits(hashes[at:at + (1 << 16)].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(bits * 2 > len(hashes), bitorder="little").view("<i8")[0])
+    """SimHash of one text."""
+    return int(simhashes([text], shingle_words)[0])
 
 
 def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3) -> DataFrame:
     """Columns doc_id and fingerprint (a long) of every row; null counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prints = [fingerprint(x.as_buffer().to_pybytes(), shingle_words) for x in texts(batch, "text")]
+        for batch in slices(batches, "text"):
+            prints = simhashes([x.as_buffer().to_pybytes() for x in texts(batch, "text")], shingle_words)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], names=["doc_id", "fingerprint"])
 
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")) \
