@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import many_rides, rides_df
 from velora.functions.distributions import ks_exact_survival
-from velora.operators import drift
+from velora.operators import drift, halves
 from velora.operators.halves import compare_halves, half_counts
 
 
@@ -179,3 +179,13 @@ def test_two_tables_are_compared_and_the_history_grows(spark, work_dir):
     few = compare(before, after.limit(20))
     assert (few.status, few.n_current, few.drifted, few.psi_duration_min) == (2, 20, None, None)
     assert spark.read.json(f"{work_dir}/report").count() == 1 and spark.read.parquet(f"{work_dir}/history").count() == 2
+
+
+def test_random_halves_are_counted_by_more_tasks_when_there_are_more_rows(spark, monkeypatch):
+    sample = spark.range(1000).select(F.lit("x").alias("column"), (F.col("id") % 300 / 7.0).alias("value"), F.xxhash64("id").alias("key"))
+    whole = half_counts(sample, 3, 1)
+    monkeypatch.setattr(halves, "ROWS_PER_TASK", 40)
+    split = half_counts(sample, 3, 1)
+    assert split.rdd.getNumPartitions() == 25
+    assert sorted(split.collect()) == sorted(whole.collect())
+    assert split.agg(F.sum("n"), F.sum("h1"), F.sum("h3")).first() == (1000, 500, 500)
